@@ -102,3 +102,28 @@ def late_file_impact(landed_files: DataFrame) -> DataFrame:
     )
     dates = snaps.select("day_no", F.col("name_date").alias("affected_date"))
     return reach.join(dates, "day_no").select("file_name", "affected_date")
+
+
+def pending_dates(candidates: DataFrame, sector_done: DataFrame, momentum_done: DataFrame) -> DataFrame:
+    """Candidate dates lacking the sector summary, the momentum output, or both.
+
+    A date is skipped only when both outputs exist.
+    """
+    dates = candidates.select("trade_date").distinct()
+    s = sector_done.select("trade_date").distinct().withColumn("_has_sector", F.lit(True))
+    m = momentum_done.select("trade_date").distinct().withColumn("_has_momentum", F.lit(True))
+    out = dates.join(s, "trade_date", "left").join(m, "trade_date", "left")
+    return out.select(
+        "trade_date",
+        F.col("_has_sector").isNull().alias("needs_sector"),
+        F.col("_has_momentum").isNull().alias("needs_momentum"),
+    ).where(F.col("needs_sector") | F.col("needs_momentum"))
+
+
+def stock_name_dates(landed_files: DataFrame) -> DataFrame:
+    """Distinct name dates of complete stock files, the candidates of a backfill."""
+    return (
+        landed_files.where((F.col("feed") == "stock") & ~is_partial("file_name"))
+        .select(name_date("file_name").alias("trade_date"))
+        .distinct()
+    )

@@ -50,6 +50,9 @@ TYPES = {"sector": SECTOR_TYPES, "momentum": MOMENTUM_TYPES}
 BOM = "\ufeff"
 UTF8_BOM_BYTES = bytearray(b"\xef\xbb\xbf")
 LEGACY_ENCODING = "windows-31j"
+# Cells are written and read exactly: Spark's CSV defaults would trim spaces,
+# and a label such as an alias with a trailing space must survive the trip.
+CSV_TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def file_frame(df: DataFrame, kind: str, bom: bool = True) -> DataFrame:
@@ -73,7 +76,7 @@ def write_summary_files(df: DataFrame, path: str, kind: str, encoding: str = "ut
     """
     legacy = encoding.lower() in ("cp932", LEGACY_ENCODING)
     frame = file_frame(df, kind, bom=not legacy).repartition("trade_date")
-    overwrite_dates(frame, path, fmt="csv", header="true", encoding=LEGACY_ENCODING if legacy else "UTF-8")
+    overwrite_dates(frame, path, fmt="csv", encoding=LEGACY_ENCODING if legacy else "UTF-8", **CSV_TEXT_OPTIONS)
 
 
 def classify_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -97,7 +100,7 @@ def read_summary_files(spark: SparkSession, pattern: str, kind: str) -> DataFram
         paths = [r["path"] for r in classes if bool(r["utf8"]) == utf8]
         if not paths:
             continue
-        raw = spark.read.option("header", "true").option("encoding", encoding).option(
+        raw = spark.read.options(**CSV_TEXT_OPTIONS).option("encoding", encoding).option(
             "recursiveFileLookup", "true"
         ).csv(paths)
         parts.append(raw.select(*[F.col(f"`{h}`").alias(c) for c, h in headers.items()]))
