@@ -128,3 +128,98 @@ def extreme_streaks(summary: DataFrame, momentum: DataFrame) -> DataFrame:
     ret = total_rows(summary).select("sector", "trade_date", F.col("return_pct").alias("value"), F.lit("return").alias("measure"))
     ratio = momentum.select("sector", "trade_date", F.col("ratio_5_20").alias("value"), F.lit("ratio_5_20").alias("measure"))
     return streaks(ret.unionByName(ratio), "value", keys=["sector", "measure"])
+
+
+def log_lifetimes(added: DataFrame, order: list[Column], max_rows: int) -> DataFrame:
+    """Each added log row with the range of appends during which the capped log holds it.
+
+    After append ``b`` a row added by batch ``c`` sits at position
+    ``S(b) - S(c) + p`` (``S`` = cumulative rows added, ``p`` = its place in
+    its batch), so it is held while that stays within ``max_rows``.  Since
+    ``S`` only grows, a row is held for one contiguous range of batches:
+    ``[c, last]``.  ``last`` is found per batch by merging the sorted
+    cumulative counts with the thresholds in one window over the per-batch
+    table (one row per append), and then refined per row.
+    """
+    within = Window.partitionBy("batch_id").orderBy(*order)
+    rows = added.withColumn("_p", F.row_number().over(within))
+    sizes = added.groupBy("batch_id").agg(F.count("*").alias("_n"))
+    cum = sizes.withColumn("_s", F.sum("_n").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)))
+    events = cum.select(F.col("_s").alias("_v"), F.lit(0).alias("_kind"), F.col("batch_id").alias("_b"),
+                        F.lit(None).cast("long").alias("_c")).unionByName(
+        cum.select((F.col("_s") + F.lit(max_rows - 1)).alias("_v"), F.lit(1).alias("_kind"),
+                   F.lit(None).cast("long").alias("_b"), F.col("batch_id").alias("_c"))
+    )
+    upto = Window.orderBy("_v", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    last = events.withColumn("_last", F.last("_b", ignorenulls=True).over(upto)).where("_kind = 1").select(
+        F.col("_c").alias("batch_id"), "_last"
+    )
+    spans = rows.join(cum.select("batch_id", F.col("_s").alias("_s_c")), "batch_id").join(last, "batch_id")
+    exploded = spans.withColumn("as_of_batch", F.explode(F.sequence(F.col("batch_id"), F.col("_last"))))
+    s_b = cum.select(F.col("batch_id").alias("as_of_batch"), F.col("_s").alias("_s_b"))
+    held = exploded.join(s_b, "as_of_batch").where(
+        F.col("_s_b") - F.col("_s_c") + F.col("_p") <= F.lit(max_rows)
+    )
+    return held.withColumn("log_position", F.col("_s_b") - F.col("_s_c") + F.col("_p")).drop(
+        "_p", "_s_c", "_last", "_s_b"
+    )
+
+
+def replay_boards(held: DataFrame, value: str, names: tuple[str, str], k: int = TOP_K,
+                  anchor: DataFrame | None = None) -> DataFrame:
+    """Leaderboards as each append's run showed them, from rows tagged with ``as_of_batch``.
+
+    ``held`` holds the rows each append's capped log contained (see
+    :func:`log_lifetimes`).  The board of append ``b`` uses the newest date
+    of that log (or of ``anchor``, per ``as_of_batch``), and streaks count
+    only what that log held.
+    """
+    latest = (anchor if anchor is not None else held).groupBy("as_of_batch").agg(F.max("trade_date").alias("trade_date"))
+    today = held.join(latest, ["as_of_batch", "trade_date"], "left_semi").withColumn("value", F.col(value))
+    board = boards(today, "value", names, k, partition=["as_of_batch"])
+    listed = board.select("as_of_batch", "sector").distinct()
+    history = held.join(listed, ["as_of_batch", "sector"], "left_semi")
+    streak = streaks(history.select("as_of_batch", "sector", "trade_date", "log_position", value), value,
+                     keys=["as_of_batch", "sector"], newest_first=[F.col("log_position").asc()])
+    joined = board.join(streak, ["as_of_batch", "sector"], "left")
+    pick = F.when(F.col("board") == names[0], F.col("top_streak")).otherwise(F.col("bottom_streak"))
+    return joined.withColumn("streak", F.coalesce(pick, F.lit(0)).cast("long")).drop("top_streak", "bottom_streak")
+
+
+def _two_places(c: str) -> Column:
+    return F.call_function("format_number", F.col(c), F.lit("0.00"))
+
+
+def render_digest(return_boards: DataFrame, ratio_boards: DataFrame) -> DataFrame:
+    """One text message per run: a heading and four boards, numbers to two places."""
+    ret_line = F.concat_ws(
+        " | ", F.col("place").cast("string"), "sector",
+        F.concat(F.col("advancers").cast("string"), F.lit("/"), F.col("total").cast("string"),
+                 F.lit(" ("), F.coalesce(_two_places("advance_ratio"), F.lit("-")), F.lit(")")),
+        F.coalesce(_two_places("value"), F.lit("-")), F.col("streak").cast("string"),
+    )
+    ratio_line = F.concat_ws(
+        " | ", F.col("place").cast("string"), "sector", F.coalesce(_two_places("value"), F.lit("-")), F.col("streak").cast("string")
+    )
+    lines = return_boards.select("as_of_batch", "trade_date", "board", "place", ret_line.alias("line")).unionByName(
+        ratio_boards.select("as_of_batch", "board", "place", ratio_line.alias("line")).join(
+            return_boards.select("as_of_batch", "trade_date").distinct(), "as_of_batch"
+        )
+    )
+    titles = {
+        "return_top": "return top 5 | place | sector | up/total (ratio) | return | streak",
+        "return_bottom": "return bottom 5 | place | sector | up/total (ratio) | return | streak",
+        "ratio_top": "turnover 5/20 ratio top 5 | place | sector | ratio | streak",
+        "ratio_bottom": "turnover 5/20 ratio bottom 5 | place | sector | ratio | streak",
+    }
+    board_no = F.create_map(*[x for i, b in enumerate(titles) for x in (F.lit(b), F.lit(i))])
+    title = F.create_map(*[x for b, t in titles.items() for x in (F.lit(b), F.lit(t))])
+    blocks = lines.groupBy("as_of_batch", "trade_date", "board").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "line"))), lambda s: s["line"]), "\n").alias("body")
+    ).withColumn("block", F.concat(title[F.col("board")], F.lit("\n"), F.col("body"))).withColumn("_n", board_no[F.col("board")])
+    return blocks.groupBy("as_of_batch", "trade_date").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_n", "block"))), lambda s: s["block"]), "\n\n").alias("_body")
+    ).select(
+        F.col("as_of_batch").alias("batch_id"), "trade_date",
+        F.concat(F.date_format("trade_date", "yyyy/MM/dd"), F.lit(" sector momentum summary\n\n"), F.col("_body")).alias("message"),
+    )

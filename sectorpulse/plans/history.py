@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import history as H
@@ -141,3 +141,48 @@ def wide_matrix_export(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(run_folder(spark, "wide_matrix"), "matrix")
     wide.write.mode("errorifexists").option("header", True).csv(path)
     return spark.read.option("header", True).csv(path).withColumn("position", F.col("position").cast("int"))
+
+
+def _runs_to_momentum_batches(sector_latest: DataFrame, momentum_added: DataFrame) -> DataFrame:
+    """For each sector-log append, the momentum-log append holding that run's date.
+
+    Both tables have one row per append; a window over their merged date
+    order finds, per run, the last momentum append dated on or before it.
+    """
+    m_dates = momentum_added.groupBy("batch_id").agg(F.min("trade_date").alias("_d"))
+    events = m_dates.select("_d", F.lit(0).alias("_kind"), F.col("batch_id").alias("_m"),
+                            F.lit(None).cast("long").alias("as_of_batch")).unionByName(
+        sector_latest.select(F.col("trade_date").alias("_d"), F.lit(1).alias("_kind"),
+                             F.lit(None).cast("long").alias("_m"), "as_of_batch")
+    )
+    upto = Window.orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumn("momentum_batch", F.last("_m", ignorenulls=True).over(upto)).where("_kind = 1").select(
+        "as_of_batch", "momentum_batch"
+    )
+
+
+def digest_of(sector_log_rows: DataFrame, momentum_log_rows: DataFrame,
+              max_rows: int = H.MAX_LOG_ROWS) -> DataFrame:
+    """The text digest each daily run would have sent, from both logs' appended rows."""
+    s_held = L.log_lifetimes(sector_log_rows, H.sector_log_order(), max_rows)
+    totals = L.with_breadth(s_held.where(F.col("cap_band") == "all"))
+    ret = L.replay_boards(totals, "return_pct", L.RETURN_BOARDS)
+    latest = totals.groupBy("as_of_batch").agg(F.max("trade_date").alias("trade_date"))
+    mapping = _runs_to_momentum_batches(latest, momentum_log_rows)
+    m_held = L.log_lifetimes(momentum_log_rows, H.momentum_log_order(), max_rows)
+    m_rows = m_held.withColumnRenamed("as_of_batch", "momentum_batch").join(mapping, "momentum_batch")
+    ratio = L.replay_boards(m_rows, "ratio_5_20", L.RATIO_BOARDS, anchor=latest)
+    return L.render_digest(ret, ratio)
+
+
+def daily_digest(spark: SparkSession, root: str) -> DataFrame:
+    """One text message per daily append: heading plus return and turnover-ratio boards."""
+    land = landing(spark, root)
+    base = run_folder(spark, "digest")
+    sector_log, _ = sector_log_of(land, max_rows=None)
+    momentum_log, _ = momentum_log_of(land, max_rows=None)
+    append_rows(sector_log.drop("position"), os.path.join(base, "sector_rows"))
+    append_rows(momentum_log.drop("position"), os.path.join(base, "momentum_rows"))
+    stored_sector = spark.read.parquet(os.path.join(base, "sector_rows"))
+    stored_momentum = spark.read.parquet(os.path.join(base, "momentum_rows"))
+    return digest_of(stored_sector, stored_momentum)
