@@ -186,3 +186,11 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
     stored_sector = spark.read.parquet(os.path.join(base, "sector_rows"))
     stored_momentum = spark.read.parquet(os.path.join(base, "momentum_rows"))
     return digest_of(stored_sector, stored_momentum)
+
+
+def sector_direction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each sector's probability of a positive next-day return on the newest date, with holdout accuracy."""
+    from ..operators.model import sector_direction_model as fit_and_score
+
+    land = landing(spark, root)
+    return fit_and_score(sector_summary_of(land), turnover_momentum_of(land))
