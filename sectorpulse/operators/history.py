@@ -87,13 +87,15 @@ def append_batch(log: DataFrame, batch: DataFrame, order: list[Column], keys: li
 
 
 def fold_batches(rows: DataFrame, order: list[Column], keys: list[str] = LOG_KEYS,
-                 max_rows: int | None = MAX_LOG_ROWS) -> tuple[DataFrame, DataFrame]:
+                 max_rows: int | None = MAX_LOG_ROWS, one_date_per_batch: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply every batch in ``rows`` in ``batch_id`` order to an empty log.
 
     Returns the final log (with ``position``) and per-batch statistics:
     ``batch_rows``, ``added`` and ``held`` (log size after the append).
 
     * No key in two batches: nothing is blocked; one pass over all rows.
+      With ``one_date_per_batch`` (batches made by :func:`batches_by_date`)
+      and the date in the key, no key can repeat, so the check is skipped.
     * Repeated keys, no cap: the earliest batch holding a key wins.
     * Repeated keys with a cap: whether a key is still held depends on
       what the cap has dropped, so the batches are appended one by one,
@@ -103,7 +105,7 @@ def fold_batches(rows: DataFrame, order: list[Column], keys: list[str] = LOG_KEY
     batch_rows = rows.groupBy("batch_id").agg(
         F.min("trade_date").alias("trade_date"), F.count("*").alias("batch_rows")
     )
-    if not has_repeated_keys(rows, keys):
+    if (one_date_per_batch and "trade_date" in keys) or not has_repeated_keys(rows, keys):
         added = batch_rows.select("batch_id", F.col("batch_rows").alias("added"))
         return cap_log(number_log(rows, order), max_rows), _stats(batch_rows, added, max_rows)
     if max_rows is None:

@@ -119,24 +119,39 @@ def sector_summary(quotes: DataFrame, index: DataFrame) -> DataFrame:
     The ``all`` row sums the band counts and the already truncated band
     turnovers; its return is the published sector index, not an aggregate.
     Its rank among the date's ``all`` rows is copied to the band rows.
+
+    The plan is one line from the scan: the band aggregate is computed once,
+    each band row is emitted twice (as itself and as a contribution to its
+    sector's ``all`` row) and aggregated again, the small index lookup is
+    joined, and two windows rank.  No branch of the plan re-reads the lines.
     """
     bands = cap_band_breadth(quotes)
-    totals = sector_breadth_totals(bands)
-    lookup = index_return_lookup(totals, index)
-    total_rows = totals.join(lookup, ["trade_date", "sector"]).select(
-        "trade_date",
-        "sector",
-        F.lit(TOTAL_BAND).alias("cap_band"),
-        "advancers",
-        "decliners",
-        "return_pct",
-        "turnover",
+    copies = bands.withColumn("_into", F.explode(F.array(F.col("cap_band"), F.lit(TOTAL_BAND))))
+    rows = copies.groupBy("trade_date", "sector", F.col("_into").alias("cap_band")).agg(
+        F.sum("advancers").alias("advancers"),
+        F.sum("decliners").alias("decliners"),
+        F.max(F.when(F.col("_into") != TOTAL_BAND, F.col("return_pct"))).alias("_band_return"),
+        F.sum("turnover").cast("long").alias("turnover"),
+    )
+    first = first_index_lines(index).withColumnRenamed("trade_date", "_idx_date")
+    joined = rows.join(
+        first,
+        (rows["cap_band"] == F.lit(TOTAL_BAND))
+        & (rows["trade_date"] == first["_idx_date"])
+        & (rows["sector"] == first["index_name"]),
+        "left",
+    )
+    is_total = F.col("cap_band") == TOTAL_BAND
+    published = F.when(F.col("index_name").isNotNull(), F.col("change_pct")).otherwise(F.lit(0.0))
+    rows = joined.withColumn("return_pct", F.when(is_total, published).otherwise(F.col("_band_return")))
+    among_totals = Window.partitionBy("trade_date", "cap_band").orderBy(F.col("return_pct").desc_nulls_last())
+    rank = F.when(is_total & F.col("return_pct").isNotNull(), F.rank().over(among_totals))
+    rows = rows.withColumn("_rank", rank)
+    sector_rank = F.max("_rank").over(Window.partitionBy("trade_date", "sector"))
+    return rows.select(
+        "trade_date", "sector", "cap_band", "advancers", "decliners", "return_pct", "turnover",
+        sector_rank.cast("int").alias("return_rank"),
     )
-    ranked_totals = rank_by_return(total_rows)
-    ranks = ranked_totals.select("trade_date", "sector", "return_rank")
-    band_rows = bands.join(ranks, ["trade_date", "sector"], "left")
-    cols = ["trade_date", "sector", "cap_band", "advancers", "decliners", "return_pct", "turnover", "return_rank"]
-    return band_rows.select(*cols).unionByName(ranked_totals.select(*cols))
 
 
 def advance_ratio(totals: DataFrame) -> DataFrame:

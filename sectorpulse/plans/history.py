@@ -34,7 +34,7 @@ def sector_log_of(land: Landing, max_rows: int | None = H.MAX_LOG_ROWS) -> tuple
     """The sector log after appending every date's summary in date order, and per-append stats."""
     work_root(land.quote_rows.sparkSession)
     rows = H.batches_by_date(sector_summary_of(land))
-    log, stats = H.fold_batches(rows, H.sector_log_order(), H.LOG_KEYS, max_rows)
+    log, stats = H.fold_batches(rows, H.sector_log_order(), H.LOG_KEYS, max_rows, one_date_per_batch=True)
     return log.select(*SECTOR_LOG_COLUMNS), stats
 
 
@@ -42,7 +42,7 @@ def momentum_log_of(land: Landing, max_rows: int | None = H.MAX_LOG_ROWS) -> tup
     """The momentum log after appending every date's momentum rows in date order."""
     work_root(land.quote_rows.sparkSession)
     rows = H.batches_by_date(turnover_momentum_of(land))
-    log, stats = H.fold_batches(rows, H.momentum_log_order(), H.LOG_KEYS, max_rows)
+    log, stats = H.fold_batches(rows, H.momentum_log_order(), H.LOG_KEYS, max_rows, one_date_per_batch=True)
     return log.select(*MOMENTUM_LOG_COLUMNS), stats
 
 

@@ -61,9 +61,9 @@ def full_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
     summary = publish("sector_summary", sector_summary_of(land), ["trade_date"])
     momentum = publish("turnover_momentum", turnover_momentum_of(land), ["trade_date"])
-    sector_log, _ = H.fold_batches(H.batches_by_date(summary), H.sector_log_order())
+    sector_log, _ = H.fold_batches(H.batches_by_date(summary), H.sector_log_order(), one_date_per_batch=True)
     sector_log = publish("sector_log", sector_log.select(*SECTOR_LOG_COLUMNS))
-    momentum_log, _ = H.fold_batches(H.batches_by_date(momentum), H.momentum_log_order())
+    momentum_log, _ = H.fold_batches(H.batches_by_date(momentum), H.momentum_log_order(), one_date_per_batch=True)
     momentum_log = publish("momentum_log", momentum_log.select(*MOMENTUM_LOG_COLUMNS))
     publish("sector_ranking_matrix", X.sector_ranking_matrix(sector_log, land.sector_master))
     publish("momentum_flow_matrix", X.momentum_flow_matrix(momentum_log, land.sector_master))
