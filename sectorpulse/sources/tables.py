@@ -65,24 +65,19 @@ class Landing:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local sessions only.
+    """The session's shared checkpoint folder, as a path or URI that Spark can write to.
 
     On a cluster ``spark.checkpoint.dir`` must name a shared folder; a
     machine-local temporary folder would be lost with its executor.  Only a
     local-mode session without the setting gets a private temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    path = tempfile.mkdtemp(prefix="sectorpulse-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sectorpulse-"))
+        configured = spark.sparkContext.getCheckpointDir()
+    return configured
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
