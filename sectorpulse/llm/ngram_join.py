@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import run_folder
 from .components import components
+from .shared import small_side
 from .text import mix, shingle_sets, signed
 
 PIECE = 2048
@@ -249,7 +250,10 @@ def similar_groups(spark: SparkSession, docs: DataFrame, rule: Similarity = Simi
     )
     grouped = components(spark, possible).select(F.col("node").alias("doc_id"), F.col("component").alias("meet"))
     grouped = grouped.unionByName(grouped.select(F.col("meet").alias("doc_id"), "meet").distinct())
-    links = _in_pieces(grouped).join(docs, "doc_id").groupBy("meet", "low", "high").applyInArrow(_verify(rule), "a bigint, b bigint")
+    _in_pieces(grouped).write.parquet(f"{folder}/grouped")
+    # Few documents are left to compare, so they mostly go to the texts and not all texts to them.
+    gathered = docs.join(small_side(spark.read.parquet(f"{folder}/grouped")), "doc_id")
+    links = gathered.groupBy("meet", "low", "high").applyInArrow(_verify(rule), "a bigint, b bigint")
     joined = components(spark, links)
     return (
         sets.drop("sketch").distinct()

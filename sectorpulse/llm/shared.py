@@ -8,6 +8,10 @@ import pyarrow as pa
 import pyarrow.dataset as ds
 import pyarrow.fs as fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Rows of a few numbers that fit in every executor's memory many times over.
+BROADCAST_ROWS = 1_000_000
 
 
 @lru_cache(maxsize=16)
@@ -31,3 +35,11 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator's results are about to replace."""
     taken = {x.lower() for x in names}
     return df.select(*(df[f"`{c}`"] for c in df.columns if c.lower() not in taken))
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """A written table of a few narrow columns, marked for broadcast if it has no more than BROADCAST_ROWS rows.
+
+    A larger one is left to a shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
