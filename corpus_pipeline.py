@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorpulse.llm import decontamination, line_dedup, mixing, ngram_join, toxicity
+from sectorpulse.llm.shared import small_side
 from sectorpulse.sources.tables import run_folder
 
 
-def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    return docs.join(removed.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _without(spark: SparkSession, docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``docs`` but for the ids in ``removed``, which are written first so that their number is known."""
+    path = f"{run_folder(spark, 'removed')}/ids"
+    removed.select("doc_id").write.parquet(path)
+    return docs.join(small_side(spark.read.parquet(path)), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,13 +37,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, the one with the smallest id stays."""
-    return _without(docs, ngram_join.similar_groups(spark, docs).where("component_id <> doc_id"))
+    return _without(spark, docs, ngram_join.similar_groups(spark, docs).where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with ten consecutive words of a benchmark text go."""
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
-    return _without(docs, decontamination.find_benchmark(spark, docs, benchmark).where("n_hit > 0"))
+    return _without(spark, docs, decontamination.find_benchmark(spark, docs, benchmark).where("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
