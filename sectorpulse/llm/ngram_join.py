@@ -110,8 +110,8 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _whole_sketch(shingles: np.ndarray) -> bytes:
-    """Parity bits of a set; twice as many as shingles or more, a power of two."""
-    bits = max(64, 1 << (2 * len(shingles)).bit_length())
+    """Parity bits of a set; more than shingles, a power of two and 256 at least."""
+    bits = max(256, 1 << len(shingles).bit_length())
     return _sketch(shingles, bits // 64, 0).tobytes()
 
 
@@ -148,8 +148,11 @@ def _keys(rule: Similarity):
     return run
 
 
-def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.ndarray, rule: Similarity, linked) -> list[tuple[int, int]]:
-    """Join what ``linked`` accepts of the pairs whose sizes and sketches allow a link; (id, smallest id joined to it)."""
+def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.ndarray, rule: Similarity, linked, folded=None) -> list[tuple[int, int]]:
+    """Join what ``linked`` accepts of the pairs whose sizes and sketches allow a link; (id, smallest id joined to it).
+
+    Two documents that are both ``folded`` are not compared here.
+    """
     root = np.arange(len(ids))
     within = pieces.min() == pieces.max()
     for i in range(len(ids) - 1):
@@ -157,6 +160,8 @@ def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.
         fits = (root[i + 1 :] != root[i]) & (100 * small >= rule.percent * large)
         if not within:
             fits &= pieces[i + 1 :] != pieces[i]
+        if folded is not None and folded[i]:
+            fits &= ~folded[i + 1 :]
         rest = np.flatnonzero(fits) + i + 1
         apart = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
         for j in rest[apart <= rule.differing(small[rest - i - 1])].tolist():
@@ -182,11 +187,14 @@ def _sift(rule: Similarity):
         places = np.stack([np.array(table[c]) for c in ("meet", "low", "high")])
         cuts = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1).tolist(), len(ids)]
         stars = []
+        widths = np.array([len(x) // 8 for x in sketches])
         for a, b in zip(cuts[:-1], cuts[1:]):
-            if b - a > 1:
-                blocks = min(map(len, sketches[a:b])) // 8
-                folded = np.stack([_fold(x, blocks) for x in sketches[a:b]])
-                stars += _stars(ids[a:b], sizes[a:b], folded, pieces[a:b], rule, lambda i, j: True)
+            # Each pair is compared at the width of the narrower sketch; partners' widths differ by a factor of two at most.
+            for width in np.unique(widths[a:b]).tolist():
+                own = np.flatnonzero((widths[a:b] == width) | (widths[a:b] == 2 * width)) + a
+                if len(own) > 1:
+                    folded = np.stack([_fold(sketches[k], width) for k in own.tolist()])
+                    stars += _stars(ids[own], sizes[own], folded, pieces[own], rule, lambda i, j: True, widths[own] > width)
         return _edges(stars)
 
     return run
@@ -197,14 +205,13 @@ def _verify(rule: Similarity):
 
     def run(table: pa.Table) -> pa.Table:
         sets = list(shingle_sets(table["text"], rule.words))
-        sketches = [_whole_sketch(s) for s in sets]
-        folded = np.stack([_fold(x, min(map(len, sketches)) // 8) for x in sketches])
+        sizes = np.array([len(s) for s in sets])
+        sketches = np.stack([_sketch(s, int(sizes.max()) // 32 + 4, 0) for s in sets])
 
         def linked(i: int, j: int) -> bool:
             return rule.links(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), len(sets[i]), len(sets[j]))
 
-        sizes = np.array([len(s) for s in sets])
-        return _edges(_stars(np.array(table["doc_id"]), sizes, folded, np.array(table["piece"]), rule, linked))
+        return _edges(_stars(np.array(table["doc_id"]), sizes, sketches, np.array(table["piece"]), rule, linked))
 
     return run
 
