@@ -47,11 +47,18 @@ PIECE = 2048
 
 @dataclass(frozen=True)
 class Similarity:
-    """Shingles of ``words`` words; linked if 100 * intersection >= ``percent`` * union."""
+    """Shingles of ``words`` words; linked if 100 * intersection >= ``percent`` * union.
+
+    Below 80 percent a sketch's blocks would hold too few shingles to tell documents apart.
+    """
 
     words: int = 5
     percent: int = 80
 
+    def __post_init__(self):
+        if not 80 <= self.percent <= 100:
+            raise ValueError("percent must be from 80 to 100")
+
     def links(self, common: int, left: int, right: int) -> bool:
         return 100 * common >= self.percent * (left + right - common)
 
@@ -216,12 +223,12 @@ def _verify(rule: Similarity):
     return run
 
 
-def _in_pieces(members: DataFrame) -> DataFrame:
+def _in_pieces(members: DataFrame, member: str = "doc_id") -> DataFrame:
     """Cut each ``meet`` group into pieces of about PIECE rows; a row goes to every pair (low, high) of its piece."""
     sizes = members.groupBy("meet").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("pieces"))
     return (
         members.join(sizes, "meet")
-        .withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int"))
+        .withColumn("piece", F.pmod(F.xxhash64(member), F.col("pieces")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
         .drop("pieces", "other")
@@ -251,7 +258,9 @@ def similar_groups(spark: SparkSession, docs: DataFrame, rule: Similarity = Simi
     sketched = sets.join(nodes.withColumnRenamed("node", "doc_id"), ["set_id", "doc_id"])
     tasks = max(1, meeting.count() // 4000)
     possible = (
-        _in_pieces(invited.join(sketched, "set_id"))
+        _in_pieces(invited, "set_id")
+        .join(sketched, "set_id")
+        .drop("set_id")
         .groupBy(F.pmod(F.xxhash64("meet", "low", "high"), F.lit(tasks)))
         .applyInArrow(_sift(rule), "a bigint, b bigint")
     )

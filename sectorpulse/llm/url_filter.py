@@ -18,7 +18,7 @@ from .shared import without
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SIZES = (3, 4, 5)
-FEATURES = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=1 << 16, binary=True)
+FEATURES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ def _grams(value: Column, mark: str) -> Column:
 def _featured(urls: DataFrame) -> DataFrame:
     """``urls`` with host, path and hashed n-grams of both."""
     parts = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    return FEATURES.transform(parts.withColumn("_grams", F.concat(_grams(F.col("host"), "h"), _grams(F.col("path"), "p")))).drop("_grams")
+    hashing = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(parts.withColumn("_grams", F.concat(_grams(F.col("host"), "h"), _grams(F.col("path"), "p")))).drop("_grams")
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
