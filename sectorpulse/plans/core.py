@@ -7,9 +7,12 @@ DataFrame.  They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.cells import name_date
 from ..operators import momentum as M
 from ..operators import summary as S
 from ..session import tune
@@ -75,13 +78,18 @@ def latest_sector_summary(spark: SparkSession, root: str, as_of=None) -> DataFra
     """The sector summary of one stock snapshot (default: the newest).
 
     Only that date's stock file and the index file of the same name date
-    are read: the date filter is pushed down to both line scans.
+    are read: their names are pushed down to both line scans.
     """
     land = landing(spark, root)
     if as_of is None:
         snaps = M.stock_snapshots(land.landed_files)
         as_of = snaps.agg(F.max("name_date")).first()[0]
     day = F.lit(as_of).cast("date")
+    named = land.landed_files.where(name_date("file_name") == day).select("file_name").distinct()
+    names = [r.file_name for r in named.collect()]
+    land = replace(
+        land, quote_rows=land.quote_rows.where(F.col("file_name").isin(names)), index_rows=land.index_rows.where(F.col("file_name").isin(names))
+    )
     quotes = quotes_of(land).where(F.col("trade_date") == day)
     index = index_of(land).where(F.col("trade_date") == day)
     return S.sector_summary(quotes, index)

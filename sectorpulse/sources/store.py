@@ -7,8 +7,10 @@ three safe shapes:
   ordered view from what is stored;
 * dynamic partition overwrite (per-date outputs): rewriting a date replaces
   that date's partition and nothing else;
-* whole-table replace: a new version folder is written and a small pointer
-  file names the current one, so readers never see a half-written table.
+* epoch overwrite (streams): a micro-batch writes a partition of its own,
+  which a repeated attempt replaces;
+* whole-table replace: a new version folder is written, and a row appended to
+  a small table names it, so readers never see a half-written table.
 """
 
 from __future__ import annotations
@@ -17,10 +19,23 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.history import MAX_LOG_ROWS, cap_log, number_log
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any filesystem Spark knows, is a folder with data files or partitions."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(folder) and any(not x.getPath().getName().startswith((".", "_")) for x in files.listStatus(folder))
+
+
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Write a micro-batch's rows as the partition ``epoch`` of the table at ``path``, in place of an earlier attempt's."""
+    df.drop("epoch").write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
@@ -43,7 +58,7 @@ def overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", **options) -
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a new version of a table and point ``path/_current`` at it.
+    """Write a new version of a table and name it in ``path/_versions``.
 
     Returns the version folder.  Older versions are left in place for
     readers that still use them.
@@ -53,14 +68,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    os.makedirs(path, exist_ok=True)
-    tmp = os.path.join(path, f"._current-{uuid.uuid4().hex[:8]}")
-    with open(tmp, "w") as fh:
-        fh.write(os.path.basename(version))
-    os.replace(tmp, os.path.join(path, "_current"))
+    spark = df.sparkSession
+    versions = f"{path}/_versions"
+    turn = spark.read.parquet(versions).count() if has_data(spark, versions) else 0
+    spark.createDataFrame([(turn, os.path.basename(version))], "turn long, version string").coalesce(1).write.mode("append").parquet(versions)
     return version
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    with open(os.path.join(path, "_current")) as fh:
-        return spark.read.parquet(os.path.join(path, fh.read().strip()))
+    newest = spark.read.parquet(f"{path}/_versions").orderBy(F.desc("turn")).first()
+    return spark.read.parquet(os.path.join(path, newest.version))

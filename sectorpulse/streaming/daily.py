@@ -34,7 +34,7 @@ from ..operators import momentum as M
 from ..operators import summary as S
 from ..operators.calendar import day_kind
 from ..sources.feeds import scan_index, scan_quotes
-from ..sources.store import overwrite_dates
+from ..sources.store import has_data, overwrite_dates, write_epoch
 from ..sources.tables import INDEX_ROWS_SCHEMA, QUOTE_ROWS_SCHEMA
 
 SUMMARY_COLUMNS = [
@@ -60,9 +60,7 @@ class DailyRun:
     # -- reading committed state -------------------------------------------------
 
     def _exists(self, name: str) -> bool:
-        return os.path.exists(os.path.join(self.path(name), "_SUCCESS")) or (
-            os.path.isdir(self.path(name)) and any(not f.startswith((".", "_")) for f in os.listdir(self.path(name)))
-        )
+        return has_data(self.spark, self.path(name))
 
     def committed(self, name: str) -> DataFrame | None:
         """Rows of an append-only state table written by committed micro-batches."""
@@ -144,16 +142,14 @@ class DailyRun:
                 F.broadcast(todo.select("file_name", "batch_id")), "file_name"
             )
             summaries = self._summaries(quotes, todo).withColumn("epoch", F.lit(epoch)).cache()
-            summaries.write.mode("append").parquet(self.path("run_summaries"))
+            write_epoch(summaries, self.path("run_summaries"), epoch)
             overwrite_dates(summaries.select(*SUMMARY_COLUMNS), self.path("sector_summary"))
             self._update_turnover(quotes, todo, epoch)
             momentum_rows = self._update_momentum(todo, epoch)
             self._append_logs(summaries.drop("epoch"), momentum_rows, todo, epoch)
-            todo.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(self.path("processed"))
+            write_epoch(todo, self.path("processed"), epoch)
             summaries.unpersist()
-        spark.createDataFrame([(epoch, len(files))], "epoch long, files long").write.mode("append").parquet(
-            self.path("commits")
-        )
+        write_epoch(spark.createDataFrame([(len(files),)], "files long"), self.path("commits"), epoch)
 
     def _summaries(self, quotes: DataFrame, todo: DataFrame) -> DataFrame:
         """Each new file's sector summary, with index lines landed no later than the file."""
@@ -177,7 +173,7 @@ class DailyRun:
         )
         sums = M.file_turnover(quotes).join(F.broadcast(todo.select("file_name", "trade_date")), "file_name")
         sums = sums.join(has_turnover, "file_name", "left").fillna(True, ["has_turnover"])
-        sums.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(self.path("file_turnover"))
+        write_epoch(sums, self.path("file_turnover"), epoch)
 
     def turnover_state(self, include_epoch: int | None = None) -> DataFrame:
         rows = self.spark.read.parquet(self.path("file_turnover"))
@@ -188,11 +184,11 @@ class DailyRun:
         return rows.join(epochs.distinct(), "epoch", "left_semi")
 
     def _update_momentum(self, todo: DataFrame, epoch: int) -> DataFrame:
-        """Recompute momentum from the stored state; overwrite the dates a new file changes.
+        """Recompute momentum from the stored state and overwrite every date whose values changed.
 
-        A file at snapshot ``k`` changes the windows of snapshots ``k`` to
-        ``k + 19`` only, so only those snapshots' dates are rewritten.
-        Returns the momentum rows of each new file's own date, for the log.
+        A late file can take over a date from a later stale copy, which changes
+        the windows after either.  Returns the momentum rows of each new file's
+        own date, for the log.
         """
         state = self.turnover_state(include_epoch=epoch)
         snaps = state.select("file_name", F.col("trade_date").alias("name_date"), "has_turnover").distinct()
@@ -200,13 +196,13 @@ class DailyRun:
         numbered = state.where("has_turnover").select("file_name", "quote_date", "sector", "turnover").join(
             snaps.select("file_name", "day_no"), "file_name"
         )
-        momentum = M.rolling_turnover(M.earliest_snapshot(numbered)).select(*M.MOMENTUM_COLUMNS, "day_no")
-        new_days = snaps.join(todo.select("file_name"), "file_name").select(
-            F.explode(F.sequence(F.col("day_no"), F.col("day_no") + F.lit(M.LOOKBACK - 1))).alias("day_no")
-        ).distinct()
-        changed = momentum.join(F.broadcast(new_days), "day_no", "left_semi").drop("day_no").cache()
+        momentum = M.rolling_turnover(M.earliest_snapshot(numbered)).select(*M.MOMENTUM_COLUMNS)
+        changed = momentum
+        if self._exists("momentum"):
+            dates = momentum.exceptAll(self.momentum().select(*M.MOMENTUM_COLUMNS)).select("trade_date").distinct()
+            changed = momentum.join(dates, "trade_date", "left_semi")
         overwrite_dates(changed, self.path("momentum"))
-        return changed.join(F.broadcast(todo.select("trade_date", "batch_id")), "trade_date")
+        return momentum.join(todo.select("trade_date", "batch_id"), "trade_date")
 
     def _append_logs(self, summaries: DataFrame, momentum_rows: DataFrame, todo: DataFrame, epoch: int) -> None:
         for name, batch, order in (
@@ -215,7 +211,7 @@ class DailyRun:
         ):
             current = self.sector_log() if name == "sector_log" else self.momentum_log()
             added = self._added_rows(current, batch, order)
-            added.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(self.path(name))
+            write_epoch(added, self.path(name), epoch)
 
     def _added_rows(self, log: DataFrame | None, batch: DataFrame, order) -> DataFrame:
         """Rows of this micro-batch's batches that survive the key test, in batch order.

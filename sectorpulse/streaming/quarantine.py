@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import is_partial
 from ..operators.quality import quarantine_lines
+from ..sources.store import has_data, write_epoch
 from ..sources.tables import QUOTE_ROWS_SCHEMA
 
 
@@ -29,8 +30,7 @@ class QuarantineStream:
         return os.path.join(self.out, name)
 
     def _has(self, name: str) -> bool:
-        p = self.path(name)
-        return os.path.isdir(p) and any(not f.startswith((".", "_")) for f in os.listdir(p))
+        return has_data(self.spark, self.path(name))
 
     def _committed(self, name: str) -> DataFrame | None:
         if not (self._has(name) and self._has("commits")):
@@ -54,12 +54,10 @@ class QuarantineStream:
             files = files.join(seen.select("file_name"), "file_name", "left_anti")
         files = files.cache()
         fresh = lines.join(files, "file_name", "left_semi")
-        quarantine_lines(fresh, self.sectors).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(
-            self.path("lines")
-        )
-        files.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(self.path("checked"))
+        write_epoch(quarantine_lines(fresh, self.sectors), self.path("lines"), epoch)
+        write_epoch(files, self.path("checked"), epoch)
         files.unpersist()
-        self.spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(self.path("commits"))
+        write_epoch(self.spark.createDataFrame([(True,)], "done boolean"), self.path("commits"), epoch)
 
     def run(self, stock_dir: str, checkpoint: str) -> None:
         stream = self.spark.readStream.schema(QUOTE_ROWS_SCHEMA).parquet(stock_dir)

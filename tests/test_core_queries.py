@@ -1,7 +1,7 @@
 """Core jobs against their plain-SQL statements, on the clean and the odd tables."""
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 
 from sectorpulse.plans import core, core_sql
 
