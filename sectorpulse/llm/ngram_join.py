@@ -116,9 +116,13 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.sum(shingles, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _whole_sketch(shingles: np.ndarray) -> bytes:
-    """Parity bits of a set; more than shingles, a power of two and 256 at least."""
-    bits = max(256, 1 << len(shingles).bit_length())
+def _whole_sketch(shingles: np.ndarray, rule: Similarity) -> bytes:
+    """Parity bits of a set, a power of two.
+
+    Unrelated sets differ in about half of the bits, so 8/3 as many bits as
+    partners may have differing shingles tell the two apart.
+    """
+    bits = max(128, 1 << (rule.differing(len(shingles)) * 8 // 3).bit_length())
     return _sketch(shingles, bits // 64, 0).tobytes()
 
 
@@ -130,7 +134,7 @@ def _fold(sketch: bytes, blocks: int) -> np.ndarray:
 def _sets(rule: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _set_id(s), _whole_sketch(s)) for s in shingle_sets(batch["text"], rule.words)]
+            found = [(len(s), _set_id(s), _whole_sketch(s, rule)) for s in shingle_sets(batch["text"], rule.words)]
             sizes, ids, sketches = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
