@@ -42,7 +42,10 @@ from .components import components
 from .shared import small_side
 from .text import mix, shingle_sets, signed
 
+#: Rows, and shingles in all, that one piece of a large group holds on average.
 PIECE = 2048
+PIECE_SHINGLES = 2_000_000
+KEYS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -144,22 +147,30 @@ def _sets(rule: Similarity):
     return run
 
 
+def _key_batch(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+
+
 def _keys(rule: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, keys, ids = set(), [], []
+            seen, keys, ids, held = set(), [], [], 0
             for shingles in shingle_sets(batch["text"], rule.words):
                 if len(shingles) and (own := _set_id(shingles)) not in seen:
                     seen.add(own)
                     keys.append(signed(block_keys(shingles, rule)))
                     ids.append(np.full(len(keys[-1]), own))
+                    held += len(keys[-1])
+                if held >= KEYS_AT_ONCE:
+                    yield _key_batch(keys, ids)
+                    keys, ids, held = [], [], 0
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+                yield _key_batch(keys, ids)
 
     return run
 
 
-def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.ndarray, rule: Similarity, linked, folded=None) -> list[tuple[int, int]]:
+def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.ndarray, rule: Similarity, linked, folded: np.ndarray) -> list[tuple[int, int]]:
     """Join what ``linked`` accepts of the pairs whose sizes and sketches allow a link; (id, smallest id joined to it).
 
     Two documents that are both ``folded`` are not compared here.
@@ -171,7 +182,7 @@ def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.
         fits = (root[i + 1 :] != root[i]) & (100 * small >= rule.percent * large)
         if not within:
             fits &= pieces[i + 1 :] != pieces[i]
-        if folded is not None and folded[i]:
+        if folded[i]:
             fits &= ~folded[i + 1 :]
         rest = np.flatnonzero(fits) + i + 1
         apart = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
@@ -184,6 +195,21 @@ def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.
     return [(own, lowest[r]) for own, r in zip(ids.tolist(), root.tolist()) if own != lowest[r]]
 
 
+def _stars_by_width(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], pieces: np.ndarray, rule: Similarity, linked=lambda i, j: True) -> list[tuple[int, int]]:
+    """The stars of documents with sketches of several widths, so that a long one does not widen all others.
+
+    Each pair is compared at the width of the narrower sketch; partners'
+    widths differ by a factor of two at most.
+    """
+    widths, stars = np.array([len(x) // 8 for x in sketches]), []
+    for width in np.unique(widths).tolist():
+        own = np.flatnonzero((widths == width) | (widths == 2 * width))
+        if len(own) > 1:
+            folded = np.stack([_fold(sketches[k], width) for k in own.tolist()])
+            stars += _stars(ids[own], sizes[own], folded, pieces[own], rule, lambda i, j, own=own: linked(own[i], own[j]), widths[own] > width)
+    return stars
+
+
 def _edges(stars: list[tuple[int, int]]) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in stars], pa.int64()), "b": pa.array([x for _, x in stars], pa.int64())})
 
@@ -198,14 +224,8 @@ def _sift(rule: Similarity):
         places = np.stack([np.array(table[c]) for c in ("meet", "low", "high")])
         cuts = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1).tolist(), len(ids)]
         stars = []
-        widths = np.array([len(x) // 8 for x in sketches])
         for a, b in zip(cuts[:-1], cuts[1:]):
-            # Each pair is compared at the width of the narrower sketch; partners' widths differ by a factor of two at most.
-            for width in np.unique(widths[a:b]).tolist():
-                own = np.flatnonzero((widths[a:b] == width) | (widths[a:b] == 2 * width)) + a
-                if len(own) > 1:
-                    folded = np.stack([_fold(sketches[k], width) for k in own.tolist()])
-                    stars += _stars(ids[own], sizes[own], folded, pieces[own], rule, lambda i, j: True, widths[own] > width)
+            stars += _stars_by_width(ids[a:b], sizes[a:b], sketches[a:b], pieces[a:b], rule)
         return _edges(stars)
 
     return run
@@ -217,19 +237,20 @@ def _verify(rule: Similarity):
     def run(table: pa.Table) -> pa.Table:
         sets = list(shingle_sets(table["text"], rule.words))
         sizes = np.array([len(s) for s in sets])
-        sketches = np.stack([_sketch(s, int(sizes.max()) // 32 + 4, 0) for s in sets])
+        sketches = [_whole_sketch(s, rule) for s in sets]
 
         def linked(i: int, j: int) -> bool:
             return rule.links(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), len(sets[i]), len(sets[j]))
 
-        return _edges(_stars(np.array(table["doc_id"]), sizes, sketches, np.array(table["piece"]), rule, linked))
+        return _edges(_stars_by_width(np.array(table["doc_id"]), sizes, sketches, np.array(table["piece"]), rule, linked))
 
     return run
 
 
-def _in_pieces(members: DataFrame, member: str = "doc_id") -> DataFrame:
-    """Cut each ``meet`` group into pieces of about PIECE rows; a row goes to every pair (low, high) of its piece."""
-    sizes = members.groupBy("meet").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("pieces"))
+def _in_pieces(members: DataFrame, member: str = "doc_id", shingles: str = "0") -> DataFrame:
+    """Cut each ``meet`` group into pieces of bounded size; a row goes to every pair (low, high) of its piece."""
+    needed = F.greatest(F.count("*") / PIECE, F.sum(F.expr(shingles)) / PIECE_SHINGLES)
+    sizes = members.groupBy("meet").agg(F.ceil(needed).cast("int").alias("pieces"))
     return (
         members.join(sizes, "meet")
         .withColumn("piece", F.pmod(F.xxhash64(member), F.col("pieces")).cast("int"))
@@ -270,7 +291,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, rule: Similarity = Simi
     )
     grouped = components(spark, possible).select(F.col("node").alias("doc_id"), F.col("component").alias("meet"))
     grouped = grouped.unionByName(grouped.select(F.col("meet").alias("doc_id"), "meet").distinct())
-    _in_pieces(grouped).write.parquet(f"{folder}/grouped")
+    lengths = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    _in_pieces(grouped.join(lengths, "doc_id"), shingles="n_shingles").drop("n_shingles").write.parquet(f"{folder}/grouped")
     # Few documents are left to compare, so they mostly go to the texts and not all texts to them.
     gathered = docs.join(small_side(spark.read.parquet(f"{folder}/grouped")), "doc_id")
     links = gathered.groupBy("meet", "low", "high").applyInArrow(_verify(rule), "a bigint, b bigint")
