@@ -62,8 +62,11 @@ def feed_pairing(landed_files: DataFrame) -> DataFrame:
 
 
 def missing_snapshot_days(landed_files: DataFrame, n: int = 150) -> DataFrame:
-    """Which of the last ``n`` calendar days lack a stock or an index snapshot."""
-    end = landed_files.agg(F.max(name_date("file_name")).alias("_end"))
+    """Which of the last ``n`` calendar days lack a stock or an index snapshot.
+
+    A partial download does not count as a snapshot, but its day can be the last.
+    """
+    end = landed_files.agg(F.max(name_date(F.regexp_replace("file_name", r"\.part$", ""))).alias("_end"))
     days = end.select(
         F.explode(F.sequence(F.date_sub("_end", n - 1), F.col("_end"))).alias("day")
     ).withColumn("feed", F.explode(F.array(*[F.lit(f) for f in FEEDS])))
@@ -72,7 +75,7 @@ def missing_snapshot_days(landed_files: DataFrame, n: int = 150) -> DataFrame:
 
 
 def retention_sweep(landed_files: DataFrame, days: int = 30, now=None) -> DataFrame:
-    """Each delivery flagged ``expired`` when it landed strictly before ``now - days``.
+    """The manifest with each delivery flagged ``expired`` when it landed strictly before ``now - days``.
 
     ``now`` defaults to the newest landing in the manifest, so the result
     never depends on the clock of the machine running it.
@@ -80,9 +83,7 @@ def retention_sweep(landed_files: DataFrame, days: int = 30, now=None) -> DataFr
     if now is None:
         now = landed_files.agg(F.max("landed_at")).first()[0]
     cutoff = now - timedelta(seconds=days * 86400)
-    return landed_files.select(
-        "file_name", "landed_at", (F.col("landed_at") < F.lit(cutoff)).alias("expired")
-    )
+    return landed_files.withColumn("expired", F.col("landed_at") < F.lit(cutoff))
 
 
 def late_file_impact(landed_files: DataFrame) -> DataFrame:

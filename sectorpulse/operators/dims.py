@@ -7,13 +7,11 @@ so a malformed master can never be shipped to every executor unchecked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimensions larger than this are joined by shuffle instead of broadcast.
 BROADCAST_ROW_LIMIT = 100_000
-# The sector dimension is turned into a literal only while it stays this small.
-SECTOR_LIMIT = 1_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -43,31 +41,12 @@ def resolve_sector(df: DataFrame, sectors: DataFrame, col: str = "sector") -> Da
     return joined.withColumn(col, F.coalesce(F.col("canonical"), df[col])).drop("alias", "canonical")
 
 
-def sector_list(sectors: DataFrame) -> list[tuple[int, str]]:
-    """The known sectors as ``(position, sector)`` pairs in display order.
-
-    The master is a small fixed dimension; its size is checked before it is
-    brought to the driver to build literal grids.
-    """
-    rows = sectors.select("position", "sector").limit(SECTOR_LIMIT + 1).collect()
-    if len(rows) > SECTOR_LIMIT:
-        raise ValueError(f"sector master has more than {SECTOR_LIMIT} rows")
-    return sorted((int(r["position"]), r["sector"]) for r in rows)
-
-
-def sector_grid_column(sectors: DataFrame) -> Column:
-    """An array literal of ``struct(position, sector)`` for every known sector."""
-    return F.array(
-        *[F.struct(F.lit(p).cast("int").alias("position"), F.lit(s).alias("sector")) for p, s in sector_list(sectors)]
-    )
-
-
 def with_sector_grid(dates: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each row of ``dates`` repeated once per known sector, with its position.
 
-    This spans the output grid of a sector-by-date matrix by exploding a
-    literal array, not by joining two tables.
+    The master becomes one row holding an array, which every date takes in
+    and unfolds; no join meets the two tables row by row.
     """
-    return dates.withColumn("_cell", F.explode(sector_grid_column(sectors))).select(
-        "*", F.col("_cell.position").alias("position"), F.col("_cell.sector").alias("sector")
-    ).drop("_cell")
+    cells = F.collect_list(F.struct(F.col("position").cast("int").alias("position"), "sector"))
+    known = sectors.agg(cells.alias("_cells"))
+    return dates.join(F.broadcast(known)).select("*", F.inline("_cells")).drop("_cells")

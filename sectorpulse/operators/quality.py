@@ -198,18 +198,9 @@ def feed_quality_profile(quote_rows: DataFrame) -> DataFrame:
             F.count_if(col.isNotNull() & ~plain & ~comma & ~dash).alias(f"{c}__junk"),
         ]
     per_file = lines.groupBy("file_name").agg(*aggs)
-    parts = [
-        per_file.select(
-            "file_name",
-            F.lit(c).alias("column_name"),
-            *[F.col(f"{c}__{k}").alias(k) for k in ("numbers", "commas", "dashes", "nulls", "junk")],
-        )
-        for c in NUMERIC_COLUMNS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    outcomes = ("numbers", "commas", "dashes", "nulls", "junk")
+    columns = [F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{k}").alias(k) for k in outcomes]) for c in NUMERIC_COLUMNS]
+    return per_file.select("file_name", F.inline(F.array(*columns)))
 
 
 def stale_snapshot_report(quote_rows: DataFrame) -> DataFrame:

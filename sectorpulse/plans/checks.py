@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import calendar as C
 from ..operators import quality as Q
 from ..operators import stats as T
+from ..sources.store import stored
 from ..sources.tables import run_folder
 from .core import landing, quotes_of, sector_summary_of
 
@@ -68,7 +69,7 @@ def turnover_column_resolution(spark: SparkSession, root: str) -> DataFrame:
 def sector_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per date: known sectors present and missing, and unknown names seen."""
     land = landing(spark, root)
-    return Q.sector_coverage(sector_summary_of(land), land.sector_master)
+    return Q.sector_coverage(stored(sector_summary_of(land), "sector_summary"), land.sector_master)
 
 
 def snapshot_calendar_check(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +92,8 @@ def retention_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries flagged expired after 30 days; retained rows are written to a new table."""
     flagged = C.retention_sweep(landing(spark, root).landed_files)
     path = os.path.join(run_folder(spark, "retained"), "landed_files")
-    flagged.where(~flagged["expired"]).write.mode("errorifexists").parquet(path)
-    return flagged
+    flagged.where(~flagged["expired"]).drop("expired").write.mode("errorifexists").parquet(path)
+    return flagged.select("file_name", "landed_at", "expired")
 
 
 def late_file_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ..operators import history as H
 from ..operators import leaderboard as L
 from ..operators import matrix as X
-from ..sources.store import append_rows, read_capped_log
-from ..sources.tables import Landing, run_folder, work_root
-from .core import landing, sector_summary_of, turnover_momentum_of
+from ..operators.summary import index_return_lookup, total_rows
+from ..sources.store import append_rows, read_capped_log, read_current, replace_table, stored
+from ..sources.tables import Landing, run_folder
+from .core import index_of, landing, sector_summary_of, turnover_momentum_of
 
 SECTOR_LOG_COLUMNS = [
     "position", "batch_id", "trade_date", "sector", "cap_band", "advancers", "decliners", "return_pct",
@@ -32,36 +33,37 @@ MOMENTUM_LOG_COLUMNS = [
 
 def sector_log_of(land: Landing, max_rows: int | None = H.MAX_LOG_ROWS) -> tuple[DataFrame, DataFrame]:
     """The sector log after appending every date's summary in date order, and per-append stats."""
-    work_root(land.quote_rows.sparkSession)
-    rows = H.batches_by_date(sector_summary_of(land))
+    rows = H.batches_by_date(stored(sector_summary_of(land), "sector_summary"))
     log, stats = H.fold_batches(rows, H.sector_log_order(), H.LOG_KEYS, max_rows, one_date_per_batch=True)
     return log.select(*SECTOR_LOG_COLUMNS), stats
 
 
 def momentum_log_of(land: Landing, max_rows: int | None = H.MAX_LOG_ROWS) -> tuple[DataFrame, DataFrame]:
     """The momentum log after appending every date's momentum rows in date order."""
-    work_root(land.quote_rows.sparkSession)
-    rows = H.batches_by_date(turnover_momentum_of(land))
+    rows = H.batches_by_date(stored(turnover_momentum_of(land), "momentum"))
     log, stats = H.fold_batches(rows, H.momentum_log_order(), H.LOG_KEYS, max_rows, one_date_per_batch=True)
     return log.select(*MOMENTUM_LOG_COLUMNS), stats
 
 
-def _written_log(spark: SparkSession, log: DataFrame, name: str, order, columns) -> DataFrame:
-    path = os.path.join(run_folder(spark, name), "log")
+def _written_log(spark: SparkSession, log: DataFrame, stats: DataFrame, name: str, order, columns) -> DataFrame:
+    """The log as stored below a new folder, beside the table ``appends`` of rows added and held per append."""
+    folder = run_folder(spark, name)
+    path = os.path.join(folder, "log")
     append_rows(log.drop("position"), path)
+    append_rows(stats, os.path.join(folder, "appends"))
     return read_capped_log(spark, path, order).select(*columns)
 
 
 def sector_log_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the capped sector log, store it append-only with batch ids, read it back."""
-    log, _ = sector_log_of(landing(spark, root))
-    return _written_log(spark, log, "sector_log", H.sector_log_order(), SECTOR_LOG_COLUMNS)
+    log, stats = sector_log_of(landing(spark, root))
+    return _written_log(spark, log, stats, "sector_log", H.sector_log_order(), SECTOR_LOG_COLUMNS)
 
 
 def momentum_log_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the capped momentum log, store it append-only with batch ids, read it back."""
-    log, _ = momentum_log_of(landing(spark, root))
-    return _written_log(spark, log, "momentum_log", H.momentum_log_order(), MOMENTUM_LOG_COLUMNS)
+    log, stats = momentum_log_of(landing(spark, root))
+    return _written_log(spark, log, stats, "momentum_log", H.momentum_log_order(), MOMENTUM_LOG_COLUMNS)
 
 
 def log_append_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -84,24 +86,30 @@ def log_cap_trim(spark: SparkSession, root: str, max_rows: int = H.MAX_LOG_ROWS)
     return H.cap_log(log, max_rows).select(*SECTOR_LOG_COLUMNS)
 
 
+def _published(spark: SparkSession, matrix: DataFrame, name: str) -> DataFrame:
+    path = os.path.join(run_folder(spark, name), "matrix")
+    replace_table(matrix, path)
+    return read_current(spark, path)
+
+
 def sector_ranking_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Return and rank matrices over the sector log's newest 120 dates."""
+    """Return and rank matrices over the sector log's newest 120 dates, written as a table."""
     land = landing(spark, root)
     log, _ = sector_log_of(land)
-    return X.sector_ranking_matrix(log, land.sector_master)
+    return _published(spark, X.sector_ranking_matrix(log, land.sector_master), "sector_ranking")
 
 
 def momentum_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Both turnover-ratio matrices over the momentum log's newest 120 dates."""
+    """Both turnover-ratio matrices over the momentum log's newest 120 dates, written as a table."""
     land = landing(spark, root)
     log, _ = momentum_log_of(land)
-    return X.momentum_flow_matrix(log, land.sector_master)
+    return _published(spark, X.momentum_flow_matrix(log, land.sector_master), "momentum_flow")
 
 
 def rank_history(spark: SparkSession, root: str) -> DataFrame:
     """Every date's rank of each known sector by published return."""
     land = landing(spark, root)
-    return X.rank_history(sector_summary_of(land), land.sector_master)
+    return X.rank_history(stored(sector_summary_of(land), "sector_summary"), land.sector_master)
 
 
 def return_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -189,8 +197,14 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_direction_model(spark: SparkSession, root: str) -> DataFrame:
-    """Each sector's probability of a positive next-day return on the newest date, with holdout accuracy."""
+    """Each sector's probability of a positive next-day return on the newest date, with holdout accuracy.
+
+    Dates for which no index return was published are left out, as their
+    return of 0 is only a default.
+    """
     from ..operators.model import sector_direction_model as fit_and_score
 
     land = landing(spark, root)
-    return fit_and_score(sector_summary_of(land), turnover_momentum_of(land))
+    summary = stored(sector_summary_of(land), "sector_summary")
+    lookup = index_return_lookup(total_rows(summary), index_of(land)).where("matched").select("trade_date", "sector")
+    return fit_and_score(summary.join(lookup, ["trade_date", "sector"], "left_semi"), turnover_momentum_of(land))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.history import MAX_LOG_ROWS, cap_log, number_log
+from .tables import run_folder
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
@@ -36,6 +37,13 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     df.drop("epoch").write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the working area and read back, so that several uses compute it once."""
+    path = f"{run_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
