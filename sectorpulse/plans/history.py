@@ -199,12 +199,13 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
 def sector_direction_model(spark: SparkSession, root: str) -> DataFrame:
     """Each sector's probability of a positive next-day return on the newest date, with holdout accuracy.
 
-    Dates for which no index return was published are left out, as their
-    return of 0 is only a default.
+    Where no index return was published, the return of 0 is only a default,
+    so the model does not learn from it as an outcome.
     """
     from ..operators.model import sector_direction_model as fit_and_score
 
     land = landing(spark, root)
     summary = stored(sector_summary_of(land), "sector_summary")
-    lookup = index_return_lookup(total_rows(summary), index_of(land)).where("matched").select("trade_date", "sector")
-    return fit_and_score(summary.join(lookup, ["trade_date", "sector"], "left_semi"), turnover_momentum_of(land))
+    lookup = index_return_lookup(total_rows(summary), index_of(land)).select("trade_date", "sector", "matched")
+    known = summary.join(lookup, ["trade_date", "sector"], "left").withColumn("return_pct", F.when(F.col("matched"), F.col("return_pct")))
+    return fit_and_score(known, turnover_momentum_of(land))
