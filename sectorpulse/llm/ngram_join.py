@@ -7,15 +7,17 @@ differing shingles.
 
 1. Sizes fall into bands such that partners lie in the same or in adjacent
    bands.  A band bounds the shingles in which two partners can differ, D.
-   The sketch has at least D + 1 blocks of 64 bits, so partners agree in at
-   least one block.
+   The sketch has at least D + 1 blocks, so partners agree in at least one.
+   A block has 2^64 bits, so that only equal shingles toggle the same one and
+   unrelated documents don't meet; it is held as the XOR of the numbers of
+   its set bits.
 2. A block in which no bit is set says nothing.  A document therefore repeats
    the sketch with new seeds until it has no more such blocks than the
    partners' agreeing blocks can spare.  Partners share every seed up to the
    first at which either stops, so no link is lost.
-3. Documents with an equal block meet under the smallest of them.  Whole
-   sketches, folded to one width, rule out all pairs that differ in too many
-   bits.
+3. Documents with an equal block meet under the smallest of them.  Narrow
+   sketches of the whole sets, folded to one width, rule out all pairs that
+   differ in too many bits.
 4. What remains forms small groups, to which the texts are sent once.  There
    the shingle sets decide.  Large groups are cut into pieces, and each two
    pieces meet in a task of their own.
@@ -52,7 +54,7 @@ KEYS_AT_ONCE = 200_000
 class Similarity:
     """Shingles of ``words`` words; linked if 100 * intersection >= ``percent`` * union.
 
-    Below 80 percent a sketch's blocks would hold too few shingles to tell documents apart.
+    Below 80 percent a sketch's blocks would hold too few shingles, and most would be blank.
     """
 
     words: int = 5
@@ -85,11 +87,12 @@ def _bands(rule: Similarity, largest: int) -> tuple[np.ndarray, list[tuple[int,
     return np.array(lows), shape
 
 
-def _sketch(shingles: np.ndarray, blocks: int, salt: int) -> np.ndarray:
+def _toggled(shingles: np.ndarray, blocks: int, salt: int, wide: bool) -> np.ndarray:
+    """Blocks in which each shingle has toggled one bit: of 64 bits each, or ``wide`` ones by their set bits' numbers."""
     drawn = mix(shingles ^ np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64))
     sketch = np.zeros(blocks, np.uint64)
     block = ((drawn >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-    np.bitwise_xor.at(sketch, block.astype(np.int64), np.uint64(1) << (drawn & np.uint64(63)))
+    np.bitwise_xor.at(sketch, block.astype(np.int64), drawn if wide else np.uint64(1) << (drawn & np.uint64(63)))
     return sketch
 
 
@@ -105,7 +108,7 @@ def block_keys(shingles: np.ndarray, rule: Similarity) -> np.ndarray:
         blocks, spare = shape[band]
         for seed in range(1000):
             salt = band * 1000 + seed + 1
-            sketch = _sketch(shingles, blocks, salt)
+            sketch = _toggled(shingles, blocks, salt, wide=True)
             told = np.flatnonzero(sketch)
             keys.append(mix(mix(sketch[told] + np.uint64(salt)) + told.astype(np.uint64)))
             if blocks - len(told) <= spare:
@@ -126,7 +129,7 @@ def _whole_sketch(shingles: np.ndarray, rule: Similarity) -> bytes:
     partners may have differing shingles tell the two apart.
     """
     bits = max(128, 1 << (rule.differing(len(shingles)) * 8 // 3).bit_length())
-    return _sketch(shingles, bits // 64, 0).tobytes()
+    return _toggled(shingles, bits // 64, 0, wide=False).tobytes()
 
 
 def _fold(sketch: bytes, blocks: int) -> np.ndarray:
