@@ -24,9 +24,9 @@ def _without(spark: SparkSession, docs: DataFrame, removed: DataFrame) -> DataFr
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model takes for toxic go."""
+    """Documents that the toxicity model takes for toxic go; a score of 0.5 says nothing, so they stay."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.score(docs, toxicity.train(docs, labels)).where("score < 0.5").select(*docs.columns)
+    return toxicity.score(docs, toxicity.train(docs, labels)).where("score <= 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = toxicity.train(docs, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
     scored = toxicity.score(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:

@@ -87,8 +87,13 @@ class Model:
 
 
 def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> Model:
-    """Train n-gram vectors and softmax weights together, by stochastic gradient steps with adaptive rates."""
+    """Train n-gram vectors and softmax weights together, by stochastic gradient steps with adaptive rates.
+
+    Without texts of both labels nothing tells them apart, so every score is 0.5.
+    """
     size = 1 << training.bucket_bits
+    if len(np.unique(labels)) < 2:
+        return Model(np.zeros(size), 0.0, training)
     bags: list[tuple[np.ndarray, np.ndarray]] = []
     for buckets, rows, n in _ngrams(texts, training.sizes, training.bucket_bits):
         keys, counts = np.unique(rows.astype(np.int64) * size + buckets, return_counts=True)
@@ -97,9 +102,9 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     random = np.random.default_rng(1)
     vectors = random.normal(0, 0.1, (size, training.dimensions))
     softmax = random.normal(0, 1, (training.dimensions, 2))
-    bias = np.log(np.maximum(np.bincount(labels, minlength=2), 1) / max(len(labels), 1))
+    bias = np.log(np.bincount(labels, minlength=2) / len(labels))
     seen_v, seen_s, seen_b = np.full(size, 1e-8), np.full((training.dimensions, 2), 1e-8), np.full(2, 1e-8)
-    for _ in range(training.epochs if len(labels) else 0):
+    for _ in range(training.epochs):
         order = random.permutation(len(bags))
         for at in range(0, len(order), training.batch):
             chosen = [k for k in order[at : at + training.batch].tolist() if len(bags[k][0])]
@@ -127,7 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
     At most ``per_label`` documents of each label are learnt from, chosen by a
     hash of doc_id; only their texts are fetched.  Rows with a null id, text
-    or label are left out.  Without any, every score is 0.5.
+    or label are left out.  Unless both labels remain, every score is 0.5.
     """
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null")
     chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.per_label) for k in (0, 1)]

@@ -9,6 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sectorpulse.llm import decontamination, licenses, line_dedup, mixing, ngram_join, pii, quality_rules, toxicity, url_filter, warc
 from sectorpulse.sources.tables import run_folder
 
@@ -136,6 +137,14 @@ def test_toxicity_finds_unseen_spellings(spark, docs, empty):
     assert toxicity.score(empty, toxicity.train(table.drop("label"), table.select("doc_id", "label").where("false"))).count() == 0
 
 
+@pytest.mark.parametrize("rows", ["false", "doc_id > 1000", "label = 1"])
+def test_documents_stay_without_labels_to_learn_from(spark, docs, tmp_path, rows):
+    labels = spark.range(2000).selectExpr("id as doc_id", "int(id % 2) as label").where(rows)
+    labels.withColumnRenamed("label", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.score for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()} == {0.5}
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(TEXTS)
+
+
 def test_license_notices(spark, docs, empty):
     text = f"{BASE} Licensed under the apache license, Version 2.0. {BASE}\nReleased under the MIT License\n{_text(3, 40)} licensed under the Apache License version 2.0"
     found = licenses.scan(spark.createDataFrame([(1, text), (2, None), (3, "the license")], "doc_id int, text string")).collect()
