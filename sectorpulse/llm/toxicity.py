@@ -13,7 +13,7 @@ scoring adds up one number per n-gram, in whole blocks of text at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -131,16 +131,23 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """A model from the texts of ``docs`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1).
 
     At most ``per_label`` documents of each label are learnt from, chosen by a
-    hash of doc_id; only their texts are fetched.  Rows with a null id, text
-    or label are left out.  Unless both labels remain, every score is 0.5.
+    hash of doc_id; only their texts are fetched.  That makes the frequent
+    label rarer than it is, so the bias is corrected by the counts of all
+    labels.  Rows with a null id, text or label are left out.  Unless both
+    labels remain, every score is 0.5.
     """
-    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null")
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
+    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.per_label) for k in (0, 1)]
     # The sample's size is bounded by ``training``, so it can go to every task.
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(sample, "doc_id").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
-    return fit(pa.array([r.text for r in rows], pa.string()), np.array([r.label for r in rows], np.int64), training)
+    model = fit(pa.array([r.text for r in rows], pa.string()), np.array([r.label for r in rows], np.int64), training)
+    if not model.weights.any():
+        return model
+    clean, toxic = (np.log(counts[k] / min(counts[k], training.per_label)) for k in (0, 1))
+    return replace(model, bias=model.bias + float(toxic - clean))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -137,6 +137,14 @@ def test_toxicity_finds_unseen_spellings(spark, docs, empty):
     assert toxicity.score(empty, toxicity.train(table.drop("label"), table.select("doc_id", "label").where("false"))).count() == 0
 
 
+def test_toxicity_knows_how_frequent_each_label_is(spark):
+    # Invented texts that say nothing of their label; one in ten is labelled toxic.
+    table = spark.createDataFrame([(k, _text(k, 30), int(k % 10 == 0)) for k in range(1000)], "doc_id int, text string, label int")
+    model = toxicity.train(table.drop("label"), table.drop("text"), toxicity.Training(per_label=100, epochs=1, rate=0.01))
+    fresh = spark.createDataFrame([(k, _text(k + 2000, 30)) for k in range(50)], "doc_id int, text string")
+    assert all(0.05 < r.score < 0.2 for r in toxicity.score(fresh, model).collect())
+
+
 @pytest.mark.parametrize("rows", ["false", "doc_id > 1000", "label = 1"])
 def test_documents_stay_without_labels_to_learn_from(spark, docs, tmp_path, rows):
     labels = spark.range(2000).selectExpr("id as doc_id", "int(id % 2) as label").where(rows)
