@@ -18,11 +18,19 @@ from .shared import without
 
 ROUNDS = 8
 EMAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+#: Groups of three or four digits after the area, groups of two at the end, or a single digit before two long groups.
+PHONE = (
+    r"(?<![\w+])\+(?:\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}"
+    r"|\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\d{1,3}[ .-]?\d{2,3}(?:[ .-]?\d\d){2,3}|\d[ .-]?\d{3,4}[ .-]?\d{3,4}))(?!\d)"
+)
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-ANY = "|".join((EMAIL, PHONE, IPV4, DATE, CARD))
+#: A whole run of digit groups that may hold card numbers beside others; it ends before a value of another kind.
+_GROUP = r"\d++(?![^\W\d]|-(?!\d++(?!\w)))"
+CARDS = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{EMAIL}|{IPV4}|{DATE}){_GROUP})*+"
+ANY = "|".join((EMAIL, PHONE, IPV4, DATE, CARDS))
+#: The possible lengths of a card number, the usual ones first.
+CARD_DIGITS = (16, 15, 14, 19, 13, 18, 17)
 
 #: 1800-01-01 to 2199-12-31: 400 years, 146,097 = 189 * 773 days.
 FIRST_DAY = "1800-01-01"
@@ -89,12 +97,56 @@ def _card(value: Column, key: str) -> Column:
     def changed(digits: Column) -> Column:
         payload = F.substr(digits, F.lit(1), F.char_length(digits) - 1)
         new = _once(_permuted(payload, 10, "card", key), lambda p: F.concat(p, _luhn_digit(p)))
-        valid = F.concat(payload, _luhn_digit(payload)) == digits
-        return F.when(valid, _once(new, lambda n: _written_over(value, n))).otherwise(value)
+        return _once(new, lambda n: _written_over(value, n))
 
     return _once(F.regexp_replace(value, "[ -]", ""), changed)
 
 
+def _card_at(groups: Column, at: Column) -> Column:
+    """The valid card number that starts with group ``at``, of the most usual length, or null."""
+    def valid(ahead: Column) -> Column:
+        texts = [F.regexp_extract(ahead, rf"^(\d(?:[ -]?\d){{{n - 1}}})(?!\d)", 1) for n in CARD_DIGITS]
+        tried = F.array(*(F.struct(F.lit(k).alias("rank"), t.alias("text")) for k, t in enumerate(texts)))
+        return F.get(F.filter(tried, lambda x: (x["text"] != "") & F.call_function("luhn_check", F.regexp_replace(x["text"], "[ -]", ""))), F.lit(0))
+
+    def placed(card: Column) -> Column:
+        stop = at + 1 + F.char_length(F.regexp_replace(card["text"], r"\d", ""))
+        return F.when(card.isNotNull(), F.struct(card["rank"].alias("rank"), at.alias("at"), stop.alias("stop"), card["text"].alias("text")))
+
+    return _once(_once(F.array_join(F.slice(groups, at + 1, max(CARD_DIGITS)), ""), valid), placed)
+
+
+def _cards(value: Column, key: str) -> Column:
+    """A run of digit groups with its card numbers replaced, and their number.
+
+    Of valid numbers that overlap, the one of the most usual length counts.
+    """
+
+    def chosen(cards: Column) -> Column:
+        start = F.struct(F.lit(0).alias("free"), F.filter(cards, lambda c: F.lit(False)).alias("taken"))
+
+        def step(done: Column, card: Column) -> Column:
+            best = F.array_min(F.slice(cards, card["at"] + 1, card["stop"] - card["at"]))
+            more = _once(best, lambda b: F.struct(b["stop"].alias("free"), F.concat(done["taken"], F.array(b)).alias("taken")))
+            return F.when(card.isNotNull() & (card["at"] >= done["free"]), more).otherwise(done)
+
+        return F.aggregate(cards, start, step, lambda done: done["taken"])
+
+    def written(groups: Column, taken: Column) -> Column:
+        between = lambda a, b: F.array_join(F.slice(groups, a + 1, b - a), "")
+        end = lambda k: F.coalesce(F.get(taken, k - 1)["stop"], F.lit(0))
+        after = lambda card: F.regexp_extract(F.get(groups, card["stop"] - 1), "[ -]?$", 0)
+        parts = F.transform(taken, lambda card, k: F.concat(between(end(k), card["at"]), _card(card["text"], key), after(card)))
+        text = F.concat(F.array_join(parts, ""), between(end(F.size(taken)), F.size(groups)))
+        return F.struct(text.alias("text"), F.size(taken).alias("n"))
+
+    def replaced(groups: Column) -> Column:
+        cards = F.transform(groups, lambda _, at: _card_at(groups, at))
+        return _once(_once(cards, chosen), lambda taken: written(groups, taken))
+
+    return _once(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), replaced)
+
+
 def _phone(value: Column, key: str) -> Column:
     """The country code stays."""
     country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=[ .(-])|\d)", 0)
@@ -119,39 +171,49 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _email(value: Column, key: str) -> Column:
-    """The part before the @ changes, in lower case; of its letters and digits beyond the 24th, none."""
+    """The part before the @ changes, in lower case; more than 24 letters and digits do so in pieces of similar length."""
     local = F.substring_index(value, "@", 1)
     plain = F.regexp_replace(F.lower(local), "[^a-z0-9]", "")
-    short = F.substr(plain, F.lit(1), F.lit(24))
-    new = F.when(F.char_length(plain) >= 2, F.concat(_permuted(short, 36, "email", key), F.substr(plain, F.lit(25), F.char_length(plain))))
+
+    def permuted(plain: Column) -> Column:
+        size = F.char_length(plain)
+        pieces = F.ceil(size / 24).cast("int")
+        cut = lambda k: F.floor(k * size / pieces).cast("int")
+        piece = lambda k: F.substr(plain, cut(k) + 1, cut(k + 1) - cut(k))
+        return F.array_join(F.transform(F.sequence(F.lit(0), pieces - 1), lambda k: _permuted(piece(k), 36, "email", key)), "")
+
+    new = F.when(F.char_length(plain) >= 2, _once(plain, permuted))
     one = F.substring(F.sha2(F.concat_ws(":", F.lit(key), F.lit("email"), plain), 256), 1, 1)
     return F.concat(_once(F.coalesce(new, one), lambda n: _written_over(local, n)), F.lit("@"), F.substring_index(value, "@", -1))
 
 
 def _pseudonym(value: Column, key: str) -> Column:
-    return (
+    """The text that takes the place of ``value``, and the number of values replaced in it."""
+    single = (
         F.when(value.contains("@"), _email(value, key))
         .when(value.startswith("+"), _phone(value, key))
         .when(value.rlike(f"^{IPV4}$"), _ipv4(value, key))
         .when(value.rlike(f"^{DATE}$"), _date(value, key))
-        .otherwise(_card(value, key))
     )
+    counted = lambda new: F.when(new.isNotNull(), F.struct(new.alias("text"), (new != value).cast("int").alias("n"))).otherwise(_cards(value, key))
+    return _once(single, counted)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and their number n_replaced.
 
     Mail addresses, international phone numbers, IPv4 addresses, ISO dates
-    from 1800 to 2199 and card numbers with a valid check digit are replaced.
-    Digits that fail the validation stay.  Null texts stay null with 0
+    from 1800 to 2199 and card numbers with a valid check digit are replaced,
+    the latter also where other numbers stand next to them.  Digits that fail
+    the validation stay.  Null texts stay null with 0
     replaced.  An input column named n_replaced is replaced.
     """
     text = F.col("text").cast("string")
     found = F.regexp_extract_all(text, F.lit(ANY), 0)
     docs = without(docs, "n_replaced").withColumn("_values", F.when(text.rlike(ANY), found))
     docs = docs.withColumn("_new", F.transform("_values", lambda v: _pseudonym(v, key)))
-    woven = F.zip_with(F.split(text, ANY, -1), "_new", lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    changed = F.size(F.filter(F.zip_with("_values", "_new", lambda a, b: a != b), lambda x: x))
+    woven = F.zip_with(F.split(text, ANY, -1), "_new", lambda piece, new: F.concat(piece, F.coalesce(new["text"], F.lit(""))))
+    changed = F.aggregate("_new", F.lit(0), lambda n, new: n + new["n"])
     return docs.withColumns(
         {
             "text": F.when(F.col("_values").isNull(), text).otherwise(F.concat_ws("", woven)),

@@ -172,6 +172,28 @@ def test_pseudonyms(spark, docs, empty):
     assert pii.pseudonymise(empty, "key").count() == 0
 
 
+def test_pseudonyms_beside_other_numbers(spark):
+    # Invented values around well-known test numbers; the last is a long row of plain numbers.
+    card, other = "4111 1111 1111 1111", "5500-0000-0000-0004"
+    texts = [
+        "4111111111111111 12/27", f"{card} 123", f"2 {card}", f"{card} {other}", f"7 {card} 2024-02-29", f"{card} 10.1.2.3", f"{card} 2nd",
+        "+33 1 23 45 67 89", "+41 44 668 18 00", f"+45 12 34 56 78 {card}", f"{'abcdefgh' * 4}xyz@c.example", "12 " * 20_000,
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = pii.pseudonymise(table, "key").orderBy("doc_id").collect()
+    new = re.sub(r"\D", "", rows[0].text[:16])
+    spaced = " ".join(new[k : k + 4] for k in range(0, 16, 4))
+    assert new != "4111111111111111" and rows[0].text == f"{new} 12/27"
+    assert (rows[1].text, rows[2].text, rows[6].text) == (f"{spaced} 123", f"2 {spaced}", f"{spaced} 2nd")
+    assert rows[3].text.startswith(f"{spaced} ") and other not in rows[3].text
+    assert rows[4].text.startswith(f"7 {spaced} ") and "2024-02-29" not in rows[4].text
+    assert rows[5].text.startswith(f"{spaced} ") and "10.1.2.3" not in rows[5].text
+    assert rows[7].text.startswith("+33 ") and "23 45 67 89" not in rows[7].text and "668 18 00" not in rows[8].text
+    assert rows[9].text.endswith(f" {spaced}") and "34 56 78" not in rows[9].text
+    assert "abcdefgh" not in rows[10].text and "xyz@" not in rows[10].text and len(rows[10].text) == len(texts[10])
+    assert [r.n_replaced for r in rows[:11]] == [1, 1, 1, 2, 2, 2, 1, 1, 1, 2, 1] and len(rows[11].text) == len(texts[11])
+
+
 def test_url_verdicts(spark):
     # Invented URLs; those of one site are unwanted.
     known = spark.createDataFrame([(f"http://{'win-big' if k % 2 else 'garden'}{k}.example/p", k % 2) for k in range(60)], "url string, label int")
