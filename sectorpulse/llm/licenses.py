@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,12 @@ NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "All-rights-reserved": "All rights reserved",
 }
 SCHEMA = "doc_id bigint, license string, coverage double, first_word bigint, last_word bigint"
 
@@ -82,9 +85,22 @@ def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, span_hashes(data, starts, ends), np.searchsorted(rows, np.arange(end - first + 1))
 
 
+def full_texts() -> dict[str, str]:
+    """The licenses' own texts, by name."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files if f.name.endswith(".txt")}
+
+
 @lru_cache(maxsize=4)
-def _templates(notices: tuple[tuple[str, str], ...]) -> dict[str, np.ndarray]:
-    return {name: next(_words(pa.array([text])))[1] for name, text in notices}
+def _templates(notices: tuple[tuple[str, str], ...]) -> tuple[list[tuple[str, np.ndarray]], np.ndarray, np.ndarray]:
+    """Names and words of the templates, their vocabulary, and how often each template (column) has each word (row).
+
+    The last row stands for all words that no template has.
+    """
+    templates = [(name, next(_words(pa.array([text])))[1]) for name, text in notices]
+    vocabulary = np.unique(np.concatenate([t for _, t in templates]))
+    counts = [np.bincount(np.searchsorted(vocabulary, t), minlength=len(vocabulary) + 1) for _, t in templates]
+    return templates, vocabulary, np.stack(counts, axis=1)
 
 
 def find(template: np.ndarray, words: np.ndarray, least: float) -> Iterator[tuple[float, int, int]]:
@@ -110,27 +126,30 @@ def find(template: np.ndarray, words: np.ndarray, least: float) -> Iterator[tupl
                 yield len(pairs) / size, start + pairs[0][1], free - 1
 
 
-def scan(docs: DataFrame, notices: dict[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
+def scan(docs: DataFrame, notices: dict[str, str] = NOTICES, texts: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """One row per notice found: doc_id, license, coverage, first_word and last_word (counted from 0).
 
+    Both the short ``notices`` and the licenses' own ``texts``, :func:`full_texts`
+    unless given, are looked for.
     Words are runs of ASCII letters, digits and non-ASCII characters with A-Z
     lower-cased.  Of notices that overlap in a text, only the one that covers
     most words is kept, the first by name among equals.  Null and empty texts
     have none, repeated rows each have theirs, and other columns are ignored.
     """
-    key = tuple(sorted(notices.items()))
+    key = tuple(sorted([*notices.items(), *(full_texts() if texts is None else texts).items()]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = _templates(key)
-        vocabulary = np.unique(np.concatenate(list(templates.values())))
+        templates, vocabulary, counts = _templates(key)
+        needed = least * counts.sum(axis=0)
         for batch in batches:
             ids, rows = batch["doc_id"].to_pylist(), []
             for first, words, edges in _words(batch["text"]):
-                known = np.isin(words, vocabulary)
+                at = np.searchsorted(vocabulary, words)
+                at[vocabulary[np.minimum(at, len(vocabulary) - 1)] != words] = len(vocabulary)
                 for k, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist()), first):
-                    if not known[a:b].any():
-                        continue
-                    found = [(c * len(t), name, c, i, j) for name, t in templates.items() for c, i, j in find(t, words[a:b], least)]
+                    # Aligned are only templates of which the text has enough words anywhere.
+                    likely = [templates[t] for t in np.flatnonzero(counts[np.unique(at[a:b])].sum(axis=0) >= needed).tolist()]
+                    found = [(c * len(t), name, c, i, j) for name, t in likely for c, i, j in find(t, words[a:b], least)]
                     taken: list[tuple[int, int]] = []
                     for _, name, coverage, i, j in sorted(found, key=lambda x: (-x[0], x[1], x[3])):
                         if all(j < p or i > q for p, q in taken):

@@ -81,5 +81,5 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Every license notice in the documents, with its place and coverage."""
+    """The known license notices and full license texts in the documents, each with its place and coverage."""
     return licenses.scan(_table(spark, root, "documents"))

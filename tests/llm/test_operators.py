@@ -160,6 +160,15 @@ def test_license_notices(spark, docs, empty):
     assert licenses.scan(docs).count() == licenses.scan(empty).count() == 0
 
 
+def test_full_license_texts(spark):
+    texts = licenses.full_texts()
+    edited = texts["MIT"].replace("free of charge", "without charge").replace("SOFTWARE", "PROGRAM").replace("sublicense, ", "")
+    rows = [(name, f"{BASE}\n{text}\n{BASE}") for name, text in sorted(texts.items())] + [("MIT", f"{BASE} {edited} {BASE}"), ("All-rights-reserved", f"{BASE} All rights reserved. {BASE}")]
+    table = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id int, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.scan(table).collect())
+    assert found == [(k, name) for k, (name, _) in enumerate(rows)]
+
+
 def test_pseudonyms(spark, docs, empty):
     # Invented values; 4111 1111 1111 1111 is a well-known test number.
     texts = ["card 4111 1111 1111 1111, 2024-02-29", "x 4111111111111111 and 4111111111111112", "a.b@c.example 10.1.2.3 +1 (017) 555-7713", "2023-02-30"]
