@@ -15,6 +15,9 @@ from sectorpulse.llm import decontamination, line_dedup, mixing, ngram_join, tox
 from sectorpulse.llm.shared import small_side
 from sectorpulse.sources.tables import run_folder
 
+#: A benchmark text of fewer words is no sign that a document holds the benchmark.
+LEAST_BENCHMARK_WORDS = 8
+
 
 def _without(spark: SparkSession, docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``removed``, which are written first so that their number is known."""
@@ -41,8 +44,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with ten consecutive words of a benchmark text go."""
-    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    """Documents with ten consecutive words of a benchmark text go, or with all of a text of eight or nine words.
+
+    Shorter benchmark texts may be common phrases, so they remove nothing.
+    """
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet").where(words >= LEAST_BENCHMARK_WORDS)
     return _without(spark, docs, decontamination.find_benchmark(spark, docs, benchmark).where("n_hit > 0"))
 
 

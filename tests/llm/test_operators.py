@@ -83,6 +83,14 @@ def test_benchmark_passages(spark, docs, empty):
     assert exact == 0 and loose > 0
 
 
+def test_common_phrases_in_a_benchmark_remove_nothing(spark, docs, tmp_path):
+    parts = BASE.split()
+    items = [("a", "One, TWO!"), ("b", " ".join(parts[30:37])), ("c", " ".join(parts[100:108])), ("d", None)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()}
+    assert kept == set(range(len(TEXTS))) - {6, 7, 8, 9}
+
+
 def test_quality_rules(docs, empty):
     rows = {r.doc_id: r for r in quality_rules.ledger(docs).collect()}
     assert (rows[18].n_words, rows[18].word_chars, rows[18].n_repeat_words) == (48, 84, 48)
