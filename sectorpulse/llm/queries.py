@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import run_folder
-from . import decontamination, licenses, line_dedup, mixing, ngram_join, pii, quality_rules, toxicity, url_filter, warc
+from . import decontamination, licenses, line_dedup, mixing, ngram_join, packing, pii, quality_rules, toxicity, url_filter, warc
 
 #: Used where the session sets no ``spark.sectorpulse.pseudonymKey``; anyone can read it here, so set your own.
 OPEN_KEY = "open-key"
@@ -77,9 +77,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = toxicity.train(docs, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
     scored = toxicity.score(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """The known license notices and full license texts in the documents, each with its place and coverage."""
     return licenses.scan(_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Per piece of a document: its place in a sequence of at most 4096 tokens, and a checksum of its token ids."""
+    pieces = packing.pack(_table(spark, root, "documents"), tokenizer)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

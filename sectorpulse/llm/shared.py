@@ -5,8 +5,8 @@ from __future__ import annotations
 from functools import lru_cache
 
 import pyarrow as pa
-import pyarrow.dataset as ds
 import pyarrow.fs as fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,14 @@ def parquet_parts(uri: str) -> list[str]:
 
 
 def read_part(uri: str, part: str) -> pa.Table:
-    return ds.dataset(part, filesystem=filesystem(uri)[0], format="parquet").to_table()
+    """A data file's rows, read in a way that doesn't load pandas into every worker."""
+    with filesystem(uri)[0].open_input_file(part) as source:
+        return pq.ParquetFile(source).read()
+
+
+def names_of(schema: str) -> list[str]:
+    """The column names of a schema written as text."""
+    return [x.split()[0] for x in schema.split(", ")]
 
 
 def without(df: DataFrame, *names: str) -> DataFrame:
