@@ -7,11 +7,21 @@ from functools import lru_cache
 import pyarrow as pa
 import pyarrow.fs as fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows of a few numbers that fit in every executor's memory many times over.
 BROADCAST_ROWS = 1_000_000
+#: Text that Spark hands to a Python worker at a time.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, long texts reach Python a few at a time, so that a worker's memory doesn't depend on their length.
+
+    A single longer text still makes a batch of its own.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 @lru_cache(maxsize=16)

@@ -153,16 +153,14 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """All rows of ``docs`` with ``score``, the probability of label 1 by the text alone.
 
-    Null and empty texts get the score of a text without n-grams.  An input
-    column named score is replaced.
+    Null and empty texts get the score of a text without n-grams, and repeated
+    rows the same score each.  An input column named score is replaced.
     """
-    docs = without(docs, "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array(shared.value.scores(batch["text"]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "score"])
+    # Only the texts go to Python, and only the scores come back.
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{schema}, score double")
+    return without(docs, "score").withColumn("score", scores(F.col("text").cast("string")))
