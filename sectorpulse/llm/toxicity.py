@@ -98,7 +98,10 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     for buckets, rows, n in _ngrams(texts, training.sizes, training.bucket_bits):
         keys, counts = np.unique(rows.astype(np.int64) * size + buckets, return_counts=True)
         edges = np.searchsorted(keys, np.arange(n + 1) * size)
-        bags += [((keys[a:b] % size).astype(np.int64), counts[a:b] / max(counts[a:b].sum(), 1)) for a, b in zip(edges[:-1], edges[1:])]
+        # A bag is a part of its block's arrays, in 8 bytes for each distinct n-gram.
+        shares = (counts / np.bincount(rows, minlength=n)[keys // size]).astype(np.float32)
+        distinct = (keys % size).astype(np.int32)
+        bags += [(distinct[a:b], shares[a:b]) for a, b in zip(edges[:-1], edges[1:])]
     random = np.random.default_rng(1)
     vectors = random.normal(0, 0.1, (size, training.dimensions))
     softmax = random.normal(0, 1, (training.dimensions, 2))
@@ -139,11 +142,18 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.per_label) for k in (0, 1)]
-    # The sample's size is bounded by ``training``, so it can go to every task.
+    # The sample's size is bounded by ``training``, so it can go to every task, and its texts to the one that learns.
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(sample, "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text))
-    model = fit(pa.array([r.text for r in rows], pa.string()), np.array([r.label for r in rows], np.int64), training)
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(sample, "doc_id")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int32())]))
+        model = fit(table["text"].combine_chunks(), np.array(table["label"], np.int64), training)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
+    ordered = rows.repartition(1).sortWithinPartitions("doc_id", "text").select("text", "label")
+    learnt = ordered.mapInArrow(learn, "weights binary, bias double").first()
+    model = Model(np.frombuffer(learnt.weights), learnt.bias, training) if learnt else fit(pa.array([], pa.string()), np.zeros(0, np.int64), training)
     if not model.weights.any():
         return model
     clean, toxic = (np.log(counts[k] / min(counts[k], training.per_label)) for k in (0, 1))
