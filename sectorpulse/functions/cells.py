@@ -52,6 +52,11 @@ def number_or_zero(col: Column | str, strip_commas: bool = False) -> Column:
     return F.coalesce(number_or_null(col, strip_commas), F.lit(0.0))
 
 
+def number_within(col: Column | str) -> Column:
+    """The number in a hand-edited cell such as ``約 1.5`` or ``2.0％``: all but digits, points and minus signs is ignored."""
+    return number_or_null(F.regexp_replace(_c(col), "[^0-9.-]", ""))
+
+
 def market_cap_value(col: Column | str) -> Column:
     """Market cap in million yen: commas removed, exactly ``-`` is 0, junk null."""
     c = _c(col)

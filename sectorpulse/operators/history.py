@@ -143,3 +143,17 @@ def _fold_stepwise(rows, order, keys, max_rows, batch_rows):
         stats.append((b, added_n, log.count()))
     counts = spark.createDataFrame(stats, "batch_id long, added long, held long")
     return log, batch_rows.join(counts, "batch_id").select("batch_id", "trade_date", "batch_rows", "added", "held")
+
+
+def correct_returns(log: DataFrame, summary: DataFrame) -> DataFrame:
+    """The log with each row's return and rank as in ``summary``, and whether either changed (``corrected``).
+
+    Rows pair by date, sector and band; those without a partner stay as they
+    are.  Row count, positions and all other columns stay too.
+    """
+    keys = ["trade_date", "sector", "cap_band"]
+    known = summary.select(*keys, F.struct("return_pct", "return_rank").alias("_known"))
+    paired = log.join(known, keys, "left")
+    now = {c: F.when(F.col("_known").isNotNull(), F.col(f"_known.{c}")).otherwise(F.col(c)) for c in ("return_pct", "return_rank")}
+    changed = [~value.eqNullSafe(F.col(c)) for c, value in now.items()]
+    return paired.withColumn("corrected", changed[0] | changed[1]).withColumns(now).select(*log.columns, "corrected")

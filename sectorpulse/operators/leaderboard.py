@@ -186,40 +186,40 @@ def replay_boards(held: DataFrame, value: str, names: tuple[str, str], k: int =
     return joined.withColumn("streak", F.coalesce(pick, F.lit(0)).cast("long")).drop("top_streak", "bottom_streak")
 
 
-def _two_places(c: str) -> Column:
-    return F.call_function("format_number", F.col(c), F.lit("0.00"))
+#: The digest's sections in order, each with what it tells the reader.
+SECTIONS = {
+    "return_top": "Strongest returns",
+    "return_bottom": "Weakest returns",
+    "ratio_top": "Money coming in (turnover of 5 days against 20)",
+    "ratio_bottom": "Money going out (turnover of 5 days against 20)",
+}
+
+
+def _digest_line(value: Column, breadth: Column | None = None) -> Column:
+    """A board row as a phrase: the number first, then the sector, then what puts it in context."""
+    lasting = F.when(F.col("streak") > 1, F.concat(F.lit("day "), F.col("streak"), F.lit(" in a row")))
+    context = F.concat_ws(", ", *([] if breadth is None else [breadth]), lasting)
+    return F.concat(F.lit("  "), value, F.lit("  "), F.coalesce("sector", F.lit("?")), F.when(context != "", F.concat(F.lit(": "), context)).otherwise(""))
+
+
+def _number(pattern: str, unit: str) -> Column:
+    return F.coalesce(F.concat(F.call_function("format_number", F.col("value"), F.lit(pattern)), F.lit(unit)), F.lit("no value"))
 
 
 def render_digest(return_boards: DataFrame, ratio_boards: DataFrame) -> DataFrame:
-    """One text message per run: a heading and four boards, numbers to two places."""
-    ret_line = F.concat_ws(
-        " | ", F.col("place").cast("string"), "sector",
-        F.concat(F.col("advancers").cast("string"), F.lit("/"), F.col("total").cast("string"),
-                 F.lit(" ("), F.coalesce(_two_places("advance_ratio"), F.lit("-")), F.lit(")")),
-        F.coalesce(_two_places("value"), F.lit("-")), F.col("streak").cast("string"),
-    )
-    ratio_line = F.concat_ws(
-        " | ", F.col("place").cast("string"), "sector", F.coalesce(_two_places("value"), F.lit("-")), F.col("streak").cast("string")
-    )
-    lines = return_boards.select("as_of_batch", "trade_date", "board", "place", ret_line.alias("line")).unionByName(
-        ratio_boards.select("as_of_batch", "board", "place", ratio_line.alias("line")).join(
-            return_boards.select("as_of_batch", "trade_date").distinct(), "as_of_batch"
-        )
+    """One text message per run: the date, then a section per board, numbers to two places."""
+    rising = F.concat(F.col("advancers"), F.lit(" of "), F.col("total"), F.lit(" stocks rose"))
+    keys = ["as_of_batch", "board", "place"]
+    lines = return_boards.select(*keys, _digest_line(_number("+0.00;-0.00", "%"), rising).alias("line")).unionByName(
+        ratio_boards.select(*keys, _digest_line(_number("0.00", "x")).alias("line"))
     )
-    titles = {
-        "return_top": "return top 5 | place | sector | up/total (ratio) | return | streak",
-        "return_bottom": "return bottom 5 | place | sector | up/total (ratio) | return | streak",
-        "ratio_top": "turnover 5/20 ratio top 5 | place | sector | ratio | streak",
-        "ratio_bottom": "turnover 5/20 ratio bottom 5 | place | sector | ratio | streak",
-    }
-    board_no = F.create_map(*[x for i, b in enumerate(titles) for x in (F.lit(b), F.lit(i))])
-    title = F.create_map(*[x for b, t in titles.items() for x in (F.lit(b), F.lit(t))])
-    blocks = lines.groupBy("as_of_batch", "trade_date", "board").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "line"))), lambda s: s["line"]), "\n").alias("body")
-    ).withColumn("block", F.concat(title[F.col("board")], F.lit("\n"), F.col("body"))).withColumn("_n", board_no[F.col("board")])
-    return blocks.groupBy("as_of_batch", "trade_date").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_n", "block"))), lambda s: s["block"]), "\n\n").alias("_body")
-    ).select(
-        F.col("as_of_batch").alias("batch_id"), "trade_date",
-        F.concat(F.date_format("trade_date", "yyyy/MM/dd"), F.lit(" sector momentum summary\n\n"), F.col("_body")).alias("message"),
+    dates = return_boards.groupBy("as_of_batch").agg(F.max("trade_date").alias("trade_date"))
+    names = F.array(*map(F.lit, SECTIONS))
+    rows = F.sort_array(F.collect_list(F.struct(F.array_position(names, F.col("board")).alias("section"), "place", "line")))
+    message = [F.date_format("trade_date", "'Sectors on' EEEE, d MMMM yyyy")]
+    for number, title in enumerate(SECTIONS.values(), 1):
+        own = F.transform(F.filter("_rows", lambda r, n=number: r["section"] == n), lambda r: r["line"])
+        message.append(F.when(F.size(own) > 0, F.concat(F.lit(f"\n{title}\n"), F.array_join(own, "\n"))))
+    return lines.groupBy("as_of_batch").agg(rows.alias("_rows")).join(dates, "as_of_batch").select(
+        F.col("as_of_batch").alias("batch_id"), "trade_date", F.concat_ws("\n", *message).alias("message")
     )

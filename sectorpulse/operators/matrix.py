@@ -102,22 +102,30 @@ def upsert_dates(matrix: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def refresh_sector_ranking(matrix: DataFrame, log: DataFrame, sectors: DataFrame, n: int = 5) -> DataFrame:
-    """Rewrite the ``return`` cells of the log's newest ``n`` dates with mean band returns.
+    """The matrix with the cells of :func:`mean_return_cells`; the ``rank`` metric and all other dates stay."""
+    return upsert_dates(matrix, mean_return_cells(log, sectors, n))
+
+
+def mean_return_cells(log: DataFrame, sectors: DataFrame, n: int = 5) -> DataFrame:
+    """The ``return`` cells of the log's newest ``n`` dates, as mean band returns.
 
     Names equal to an alias are mapped first; rows with a null return are
     dropped; every band and the ``all`` row are averaged unweighted.
-    The ``rank`` metric and all other dates are left as they were.
     """
     dates = newest_dates(log, n)
     rows = resolve_sector(log.select("trade_date", "sector", "return_pct"), sectors)
     rows = rows.join(dates, "trade_date", "left_semi").where(F.col("return_pct").isNotNull())
     means = rows.groupBy("trade_date", "sector").agg(F.avg("return_pct").alias("return_pct"))
-    updates = to_long(align_sectors(means, dates, sectors, ["return_pct"]), {"return": "return_pct"})
-    return upsert_dates(matrix, updates)
+    return to_long(align_sectors(means, dates, sectors, ["return_pct"]), {"return": "return_pct"})
 
 
 def refresh_momentum_flow(matrix: DataFrame, log: DataFrame, sectors: DataFrame, n: int = 5) -> DataFrame:
-    """Rewrite both ratio metrics for the log's newest ``n`` dates.
+    """The matrix with the cells of :func:`ratio_cells`; all other dates stay."""
+    return upsert_dates(matrix, ratio_cells(log, sectors, n))
+
+
+def ratio_cells(log: DataFrame, sectors: DataFrame, n: int = 5) -> DataFrame:
+    """The cells of both ratio metrics for the log's newest ``n`` dates.
 
     Names equal to an alias are mapped first; a row with either ratio
     missing is dropped, so its sector shows null in both metrics.
@@ -128,8 +136,7 @@ def refresh_momentum_flow(matrix: DataFrame, log: DataFrame, sectors: DataFrame,
         F.col("ratio_5_20").isNotNull() & F.col("ratio_3_10").isNotNull()
     )
     aligned = align_sectors(rows, dates, sectors, ["ratio_5_20", "ratio_3_10"])
-    updates = to_long(aligned, {"ratio_5_20": "ratio_5_20", "ratio_3_10": "ratio_3_10"})
-    return upsert_dates(matrix, updates)
+    return to_long(aligned, {"ratio_5_20": "ratio_5_20", "ratio_3_10": "ratio_3_10"})
 
 
 def widen(matrix: DataFrame) -> DataFrame:

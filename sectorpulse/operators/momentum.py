@@ -146,6 +146,11 @@ def momentum_runs(numbered: DataFrame, runs: DataFrame) -> DataFrame:
     seen = numbered.withColumn(
         "run_day", F.explode(F.sequence(F.col("day_no"), F.col("day_no") + F.lit(LOOKBACK - 1)))
     ).join(runs, "run_day")
+    return reported_momentum(seen)
+
+
+def reported_momentum(seen: DataFrame) -> DataFrame:
+    """Each run's momentum output, from the file sums that it sees (``as_of`` names the run)."""
     daily = earliest_snapshot(seen, extra_keys=["as_of"])
     rolled = rolling_turnover(daily, partition=["as_of"])
     newest = F.max("trade_date").over(Window.partitionBy("as_of"))
@@ -153,6 +158,22 @@ def momentum_runs(numbered: DataFrame, runs: DataFrame) -> DataFrame:
     return latest.select("as_of", *MOMENTUM_COLUMNS)
 
 
+def seen_in_order(files: DataFrame) -> DataFrame:
+    """For every processed file, the newest 20 snapshots up to its own date among the files processed by then.
+
+    ``files`` holds file_name, trade_date (the file's own) and batch_id, its
+    place in the order of processing.  Returns as_of (that place), file_name and
+    day_no, counted from the oldest of the 20.  A late file thus sees no newer
+    date, and no file sees one that came after it.
+    """
+    known = files.agg(F.collect_list(F.struct("trade_date", "batch_id", "file_name")).alias("_known"))
+    each = files.select(F.col("batch_id").alias("as_of"), F.col("trade_date").alias("_own")).join(F.broadcast(known))
+    before = F.filter("_known", lambda f: (f["trade_date"] <= F.col("_own")) & (f["batch_id"] <= F.col("as_of")))
+    newest = F.slice(F.sort_array(before, asc=False), 1, LOOKBACK)
+    window = each.select("as_of", F.posexplode(newest).alias("_age", "_file"))
+    return window.select("as_of", F.col("_file.file_name").alias("file_name"), (LOOKBACK - F.col("_age")).cast("long").alias("day_no"))
+
+
 def momentum_backtest(quotes: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Re-run the daily momentum path as of every stock-file name date."""
     snapshots = stock_snapshots(landed_files)

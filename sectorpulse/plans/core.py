@@ -75,12 +75,16 @@ def sector_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_sector_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The sector summary of one stock snapshot (default: the newest)."""
+    return latest_sector_summary_of(landing(spark, root), as_of)
+
+
+def latest_sector_summary_of(land: Landing, as_of=None) -> DataFrame:
     """The sector summary of one stock snapshot (default: the newest).
 
     Only that date's stock file and the index file of the same name date
     are read: their names are pushed down to both line scans.
     """
-    land = landing(spark, root)
     if as_of is None:
         snaps = M.stock_snapshots(land.landed_files)
         as_of = snaps.agg(F.max("name_date")).first()[0]

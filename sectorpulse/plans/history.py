@@ -18,7 +18,7 @@ from ..operators import leaderboard as L
 from ..operators import matrix as X
 from ..operators.summary import index_return_lookup, total_rows
 from ..sources.store import append_rows, read_capped_log, read_current, replace_table, stored
-from ..sources.tables import Landing, run_folder
+from ..sources.tables import Landing, kept_folder, run_folder
 from .core import index_of, landing, sector_summary_of, turnover_momentum_of
 
 SECTOR_LOG_COLUMNS = [
@@ -86,8 +86,9 @@ def log_cap_trim(spark: SparkSession, root: str, max_rows: int = H.MAX_LOG_ROWS)
     return H.cap_log(log, max_rows).select(*SECTOR_LOG_COLUMNS)
 
 
-def _published(spark: SparkSession, matrix: DataFrame, name: str) -> DataFrame:
-    path = os.path.join(run_folder(spark, name), "matrix")
+def _published(spark: SparkSession, root: str, matrix: DataFrame, name: str) -> DataFrame:
+    """The matrix, once it has replaced the one published for ``root`` before."""
+    path = kept_folder(spark, name, root)
     replace_table(matrix, path)
     return read_current(spark, path)
 
@@ -96,14 +97,14 @@ def sector_ranking_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Return and rank matrices over the sector log's newest 120 dates, written as a table."""
     land = landing(spark, root)
     log, _ = sector_log_of(land)
-    return _published(spark, X.sector_ranking_matrix(log, land.sector_master), "sector_ranking")
+    return _published(spark, root, X.sector_ranking_matrix(log, land.sector_master), "sector_ranking")
 
 
 def momentum_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Both turnover-ratio matrices over the momentum log's newest 120 dates, written as a table."""
     land = landing(spark, root)
     log, _ = momentum_log_of(land)
-    return _published(spark, X.momentum_flow_matrix(log, land.sector_master), "momentum_flow")
+    return _published(spark, root, X.momentum_flow_matrix(log, land.sector_master), "momentum_flow")
 
 
 def rank_history(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ..operators import leaderboard as L
 from ..operators import matrix as X
 from ..sources.store import overwrite_dates, read_current, replace_table
 from ..sources.summaries import file_row_counts, write_summary_files
-from ..sources.tables import run_folder, work_root
+from ..sources.tables import kept_folder, run_folder
 from .core import daily_turnover_of, landing, sector_summary_of, turnover_momentum_of
 from .history import MOMENTUM_LOG_COLUMNS, SECTOR_LOG_COLUMNS
 
@@ -45,12 +45,11 @@ def summary_files_export(spark: SparkSession, root: str) -> DataFrame:
 def full_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Recompute every derived table from all landed files and replace each one atomically.
 
-    Each table is written as a new version and then read back, so the next
-    table is computed from stored rows.  Returns each table's row count.
+    Each table is written as a new version beside the last run's and then read
+    back, so the next table is computed from stored rows.  Returns each table's row count.
     """
     land = landing(spark, root)
-    work_root(spark)
-    base = run_folder(spark, "rebuild")
+    base = kept_folder(spark, "rebuild", root)
     written: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def complete_files(df: DataFrame) -> DataFrame:
     return df.where(~is_partial("file_name"))
 
 
-def scan_quotes(quote_rows: DataFrame, sectors: DataFrame, keep_landing: bool = False) -> DataFrame:
+def scan_quotes(quote_rows: DataFrame, sectors: DataFrame, keep_landing: bool = False, keep_name: bool = False) -> DataFrame:
     """Stock snapshot lines as typed rows, one per line, repeats included.
 
     * ``trade_date``: the file name's date (the snapshot date).
@@ -55,6 +55,8 @@ def scan_quotes(quote_rows: DataFrame, sectors: DataFrame, keep_landing: bool =
     ]
     if keep_landing:
         cols.append(F.col("landed_at"))
+    if keep_name:
+        cols.append(F.col("name"))
     return lines.select(*cols)
 
 

@@ -3,7 +3,8 @@
 Exported logs carry dates in several styles (``YYYY/MM/DD``, ``YYYY-M-D``,
 ``YYYYMMDD``) and numbers with thousands separators.  Loading parses dates
 in any accepted style and numbers after removing commas; an empty or
-unparseable cell becomes null.
+unparseable cell becomes null.  Sheets edited by hand may also hold stray
+characters around a number.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cells import number_or_null, parse_date
+from ..functions.cells import number_or_null, number_within, parse_date
 
 SECTOR_LOG_TYPES = {
     "position": "bigint",
@@ -26,9 +27,14 @@ SECTOR_LOG_TYPES = {
     "return_rank": "int",
 }
 
+MOMENTUM_LOG_TYPES = {
+    "position": "bigint", "batch_id": "bigint", "trade_date": "date", "sector": "string", "turnover": "double", "ma_3": "double",
+    "ma_5": "double", "ma_10": "double", "ma_20": "double", "ratio_5_20": "double", "ratio_3_10": "double",
+}
+
 
-def load_log_text(text: DataFrame, types: dict[str, str] = SECTOR_LOG_TYPES) -> DataFrame:
-    """Typed log rows from an all-text export."""
+def load_log_text(text: DataFrame, types: dict[str, str] = SECTOR_LOG_TYPES, hand_edited: bool = False) -> DataFrame:
+    """Typed log rows from an all-text export; ``hand_edited`` ignores stray characters around numbers."""
     cols = []
     for name, kind in types.items():
         if kind == "date":
@@ -36,5 +42,6 @@ def load_log_text(text: DataFrame, types: dict[str, str] = SECTOR_LOG_TYPES) ->
         elif kind == "string":
             cols.append(F.col(name))
         else:
-            cols.append(number_or_null(name, strip_commas=True).cast(kind).alias(name))
+            number = number_within(name) if hand_edited else number_or_null(name, strip_commas=True)
+            cols.append(number.cast(kind).alias(name))
     return text.select(*cols)

@@ -83,6 +83,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return version
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    newest = spark.read.parquet(f"{path}/_versions").orderBy(F.desc("turn")).first()
+def read_current(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The newest version of a table; with a ``schema``, one that was never written is empty."""
+    if schema and not has_data(spark, f"{path}/_versions"):
+        return spark.createDataFrame([], schema)
+    newest = spark.read.parquet(f"{path}/_versions").orderBy(F.desc("turn"), F.desc("version")).first()
     return spark.read.parquet(os.path.join(path, newest.version))

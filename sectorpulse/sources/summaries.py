@@ -5,13 +5,13 @@ renames columns at the file boundary only.  UTF-8 files start with a byte
 order mark; legacy files are in the windows-31j encoding (the JVM's name
 for the vendor's cp932 that keeps characters such as 髙 and ① intact).
 
-Reading back classifies each file by its first bytes (a UTF-8 byte order
-mark, or not) with one ``binaryFile`` pass, then scans each encoding once.
+Reading back finds each file's encoding with one pass over its bytes, then
+scans each encoding once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cells import format_date, parse_date
@@ -48,7 +48,6 @@ HEADERS = {"sector": SECTOR_HEADERS, "momentum": MOMENTUM_HEADERS}
 TYPES = {"sector": SECTOR_TYPES, "momentum": MOMENTUM_TYPES}
 
 BOM = "\ufeff"
-UTF8_BOM_BYTES = bytearray(b"\xef\xbb\xbf")
 LEGACY_ENCODING = "windows-31j"
 # Cells are written and read exactly: Spark's CSV defaults would trim spaces,
 # and a label such as an alias with a trailing space must survive the trip.
@@ -79,19 +78,28 @@ def write_summary_files(df: DataFrame, path: str, kind: str, encoding: str = "ut
     overwrite_dates(frame, path, fmt="csv", encoding=LEGACY_ENCODING if legacy else "UTF-8", **CSV_TEXT_OPTIONS)
 
 
+def is_utf8(content: str) -> Column:
+    """Whether a file's bytes are strictly valid UTF-8.
+
+    Japanese text in windows-31j practically never is, whereas UTF-8 bytes often
+    pass for windows-31j; so this decides, with or without a byte order mark.
+    """
+    return F.is_valid_utf8(F.col(content).cast("string"))
+
+
 def classify_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each CSV file under ``pattern`` with ``utf8`` = starts with a UTF-8 byte order mark."""
+    """Each CSV file under ``pattern`` with ``utf8``, its encoding."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
         "pathGlobFilter", "*.csv"
     ).load(pattern)
-    return files.select("path", (F.substring("content", 1, 3) == F.lit(UTF8_BOM_BYTES)).alias("utf8"))
+    return files.select("path", is_utf8("content").alias("utf8"))
 
 
 def read_summary_files(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
     """Read summary files of either encoding back into typed rows.
 
-    A file with a UTF-8 byte order mark is read as UTF-8 (the mark is
-    stripped by the reader); any other file is read as windows-31j.
+    A file of valid UTF-8 is read as such (the reader strips a byte order
+    mark); any other file is read as windows-31j.
     """
     headers = HEADERS[kind]
     classes = classify_files(spark, pattern).collect()

@@ -7,12 +7,13 @@ as the vendor files held it; the operators parse them.
 
 Outputs that must be written (logs, summaries, exports) go below the
 session's ``spark.checkpoint.dir``, which on a cluster names a shared
-folder.  Each run takes a fresh sub-folder, so nothing written earlier is
-ever overwritten or removed.
+folder.  Intermediate results go to a fresh sub-folder per run; published
+tables stay at a fixed place, where a new version replaces the one before.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -86,3 +87,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     path = os.path.join(root, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
 
+
+def kept_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps what it publishes for ``root``, the same for every run."""
+    return os.path.join(work_root(spark), "kept", f"{job}-{hashlib.sha256(os.path.normpath(root).encode()).hexdigest()[:12]}")

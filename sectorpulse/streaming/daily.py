@@ -10,6 +10,7 @@ lines are streamed through ``foreachBatch``; each micro-batch:
    landed no later than that file (a later index file is not used);
 3. appends each file's per-date turnover sums to the stored turnover state
    and recomputes momentum for the snapshots a new file can change;
+   the log gets each file's momentum as it was when the file came;
 4. appends each file's rows to the sector and momentum logs (first write
    wins per date and sector, capped);
 5. records the micro-batch as committed.
@@ -187,8 +188,8 @@ class DailyRun:
         """Recompute momentum from the stored state and overwrite every date whose values changed.
 
         A late file can take over a date from a later stale copy, which changes
-        the windows after either.  Returns the momentum rows of each new file's
-        own date, for the log.
+        the windows after either.  Returns what a daily run would have reported
+        right after each new file, for the log.
         """
         state = self.turnover_state(include_epoch=epoch)
         snaps = state.select("file_name", F.col("trade_date").alias("name_date"), "has_turnover").distinct()
@@ -202,7 +203,12 @@ class DailyRun:
             dates = momentum.exceptAll(self.momentum().select(*M.MOMENTUM_COLUMNS)).select("trade_date").distinct()
             changed = momentum.join(dates, "trade_date", "left_semi")
         overwrite_dates(changed, self.path("momentum"))
-        return momentum.join(todo.select("trade_date", "batch_id"), "trade_date")
+        done = self.committed("processed")
+        files = todo.select("file_name", "trade_date", "batch_id")
+        every = files if done is None else files.unionByName(done.select(*files.columns))
+        seen = M.seen_in_order(every).join(F.broadcast(files.select(F.col("batch_id").alias("as_of"))), "as_of", "left_semi")
+        sums = state.where("has_turnover").select("file_name", "quote_date", "sector", "turnover")
+        return M.reported_momentum(sums.join(seen, "file_name")).withColumnRenamed("as_of", "batch_id")
 
     def _append_logs(self, summaries: DataFrame, momentum_rows: DataFrame, todo: DataFrame, epoch: int) -> None:
         for name, batch, order in (
@@ -216,12 +222,16 @@ class DailyRun:
     def _added_rows(self, log: DataFrame | None, batch: DataFrame, order) -> DataFrame:
         """Rows of this micro-batch's batches that survive the key test, in batch order.
 
-        When no key repeats across the new batches, each is tested against
-        the current log at once; otherwise they are appended one by one.
+        While the log has room for all of them, it forgets no key, so the
+        earliest batch with a key wins and all are tested at once.  Otherwise
+        batches that repeat a key are appended one by one.
         """
         held = None if log is None else log.select(*H.LOG_KEYS).distinct()
+        new = batch if held is None else batch.join(held, H.LOG_KEYS, "left_anti")
+        if (0 if log is None else log.count()) + batch.count() <= self.max_rows:
+            return H.fold_batches(new, order, max_rows=None)[0].drop("position")
         if not H.has_repeated_keys(batch):
-            return batch if held is None else batch.join(held, H.LOG_KEYS, "left_anti")
+            return new
         ids = [r[0] for r in batch.select("batch_id").distinct().orderBy("batch_id").collect()]
         added_all = None
         for b in ids:
