@@ -19,7 +19,7 @@ from ..operators import history as H
 from ..operators import leaderboard as L
 from ..operators import matrix as X
 from ..operators import momentum as M
-from ..sources.store import overwrite_dates, read_current, replace_table, stored, write_epoch
+from ..sources.store import has_data, overwrite_dates, publish_version, read_current, replace_table, stored, write_epoch, write_version
 from ..sources.tables import Landing
 from .core import latest_sector_summary_of, quotes_of
 
@@ -52,11 +52,13 @@ class KeptHistory:
 
     def replace(self, name: str, rows: DataFrame) -> bool:
         """Make ``rows`` the table's content; returns whether that changed anything."""
-        rows = stored(rows, name)
-        current = read_current(self.spark, self.path(name), ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema))
-        if rows.columns == current.columns and rows.count() == current.count() and rows.exceptAll(current).isEmpty():
-            return False
-        replace_table(rows, self.path(name))
+        version = write_version(rows, self.path(name))
+        new = self.spark.read.parquet(os.path.join(self.path(name), version))
+        if has_data(self.spark, f"{self.path(name)}/_versions"):
+            current = self.table(name)
+            if new.columns == current.columns and new.count() == current.count() and new.exceptAll(current).isEmpty():
+                return False
+        publish_version(self.spark, self.path(name), version)
         return True
 
     def append(self, name: str, rows: DataFrame) -> tuple[int, int]:
@@ -68,15 +70,15 @@ class KeptHistory:
         count = added.count()
         if not count:
             return 0, before
-        merged = stored(merged.select(*columns), name)
+        version = write_version(merged.select(*columns), self.path(name))
         # Written first and by number, so that a run stopped before the log's new version writes the same again.
         stats = batch.groupBy("batch_id").agg(F.min("trade_date").alias("trade_date"), F.count("*").alias("batch_rows"))
         stats = stats.join(added.groupBy("batch_id").agg(F.count("*").alias("added")), "batch_id", "left").fillna(0, ["added"])
         held = before + F.sum("added").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
         held = held if self.max_rows is None else F.least(held, F.lit(self.max_rows))
         write_epoch(stats.withColumn("held", held).coalesce(1), self.path(f"{name}_appends"), last + 1)
-        replace_table(merged, self.path(name))
-        return count, merged.count()
+        publish_version(self.spark, self.path(name), version)
+        return count, before + count if self.max_rows is None else min(before + count, self.max_rows)
 
     def correct_returns(self, summary: DataFrame) -> DataFrame:
         """Replace the sector log's returns and ranks by those of ``summary``; returns the log with ``corrected``.

@@ -65,27 +65,31 @@ def overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", **options) -
     )
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a new version of a table and name it in ``path/_versions``.
-
-    Returns the version folder.  Older versions are left in place for
-    readers that still use them.
-    """
-    version = os.path.join(path, f"v-{uuid.uuid4().hex[:12]}")
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a version of the table at ``path`` that readers don't see yet; returns its name."""
+    version = f"v-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
-    spark = df.sparkSession
-    versions = f"{path}/_versions"
-    turn = spark.read.parquet(versions).count() if has_data(spark, versions) else 0
-    spark.createDataFrame([(turn, os.path.basename(version))], "turn long, version string").coalesce(1).write.mode("append").parquet(versions)
+    writer.parquet(os.path.join(path, version))
     return version
 
 
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Name a written version in ``path/_versions``, which makes it the table in one step."""
+    versions = f"{path}/_versions"
+    turn = spark.read.schema("turn long").parquet(versions).count() if has_data(spark, versions) else 0
+    spark.range(1, numPartitions=1).select(F.lit(turn).cast("long").alias("turn"), F.lit(version).alias("version")).write.mode("append").parquet(versions)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` in one step.  Older versions are left in place for readers that still use them."""
+    publish_version(df.sparkSession, path, write_version(df, path, partition_by))
+
+
 def read_current(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The newest version of a table; with a ``schema``, one that was never written is empty."""
     if schema and not has_data(spark, f"{path}/_versions"):
         return spark.createDataFrame([], schema)
-    newest = spark.read.parquet(f"{path}/_versions").orderBy(F.desc("turn"), F.desc("version")).first()
+    newest = spark.read.schema("turn long, version string").parquet(f"{path}/_versions").orderBy(F.desc("turn"), F.desc("version")).first()
     return spark.read.parquet(os.path.join(path, newest.version))
