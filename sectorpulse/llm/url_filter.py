@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,24 +59,30 @@ def _featured(urls: DataFrame) -> DataFrame:
     return hashing.transform(parts.withColumn("_grams", F.concat(_grams(F.col("host"), "h"), _grams(F.col("path"), "p")))).drop("_grams")
 
 
-def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit on rows (url, label), label 1 for URLs to block; other rows are left out."""
+def train(labelled: DataFrame) -> LogisticRegressionModel | None:
+    """Fit on rows (url, label), label 1 for URLs to block; other rows are left out.  Without rows of both labels there is no model."""
     known = labelled.select(F.col("url").cast("string").alias("url"), F.col("label").cast("double").alias("label")).where("url is not null and label in (0, 1)")
+    if known.select("label").distinct().count() < 2:
+        return None
     return LogisticRegression(featuresCol="_features", regParam=0.001, maxIter=60).fit(_featured(known))
 
 
-def judge(pages: DataFrame, rules: list[Rule], model: LogisticRegressionModel, threshold: float = 0.5) -> DataFrame:
+def judge(pages: DataFrame, rules: list[Rule], model: LogisticRegressionModel | None, threshold: float = 0.5) -> DataFrame:
     """``pages`` with host, path, rule, verdict and block_score.
 
     The longest fitting rule decides, the earlier one among equals; without a
-    rule the model blocks from ``threshold`` on.  A URL that is null or has no
+    rule the model blocks from ``threshold`` on.  Without a model, what no rule
+    decides is allowed.  Repeated rows are judged alike, and whole URLs however
+    long they are.  A URL that is null or has no
     ``://`` has an empty host and path and is allowed.  Input columns with the
     names of results are replaced.
     """
     pages = without(pages, "host", "path", "rule", "verdict", "block_score")
-    scored = model.setProbabilityCol("_chance").setRawPredictionCol("").setPredictionCol("").transform(
-        _featured(pages.withColumn("url", F.col("url").cast("string")))
-    )
+    scored = _featured(pages.withColumn("url", F.col("url").cast("string")))
+    if model is None:
+        scored = scored.withColumn("_chance", array_to_vector(F.array(F.lit(1.0), F.lit(0.0))))
+    else:
+        scored = model.setProbabilityCol("_chance").setRawPredictionCol("").setPredictionCol("").transform(scored)
     ordered = sorted(rules, key=lambda r: -len(r.where))
     fitting = F.coalesce(*(F.when(r.condition, F.struct(F.lit(r.where).alias("where"), F.lit(r.verdict).alias("verdict"))) for r in ordered))
     chance = F.when((F.col("host") == "") & (F.col("path") == ""), 0.0).otherwise(vector_to_array("_chance")[1])

@@ -221,3 +221,13 @@ def test_url_verdicts(spark):
     assert [rows[k].rule for k in range(8)] == ["a.org/", None, "a.org/x/", None, None, None, None, None]
     assert [rows[k].verdict for k in (0, 2, 3, 4, 5, 6)] == ["allow", "block", "allow", "allow", "block", "allow"]
     assert (rows[0].host, rows[0].path, rows[3].host) == ("a.org", "/x", "")
+
+
+def test_urls_without_labels(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x"), (2, "http://b.net/"), (3, None)], "page_id int, url string")
+    rules = [url_filter.Rule("a.org/", "block")]
+    for labels in ([], [("http://b.net/", 1)]):
+        model = url_filter.train(spark.createDataFrame(labels, "url string, label int"))
+        verdicts = {r.page_id: r.verdict for r in url_filter.judge(pages, rules, model).collect()}
+        assert verdicts == {1: "block", 2: "allow", 3: "allow"}
+    assert url_filter.judge(pages.where("false"), rules, None).count() == 0
