@@ -9,6 +9,8 @@ row number per sector and one aggregate -- no per-row loop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,6 +208,10 @@ def _number(pattern: str, unit: str) -> Column:
     return F.coalesce(F.concat(F.call_function("format_number", F.col("value"), F.lit(pattern)), F.lit(unit)), F.lit("no value"))
 
 
+def _in_section(board: str) -> Callable[[Column], Column]:
+    return lambda row: row["board"] == board
+
+
 def render_digest(return_boards: DataFrame, ratio_boards: DataFrame) -> DataFrame:
     """One text message per run: the date, then a section per board, numbers to two places."""
     rising = F.concat(F.col("advancers"), F.lit(" of "), F.col("total"), F.lit(" stocks rose"))
@@ -214,11 +220,10 @@ def render_digest(return_boards: DataFrame, ratio_boards: DataFrame) -> DataFram
         ratio_boards.select(*keys, _digest_line(_number("0.00", "x")).alias("line"))
     )
     dates = return_boards.groupBy("as_of_batch").agg(F.max("trade_date").alias("trade_date"))
-    names = F.array(*map(F.lit, SECTIONS))
-    rows = F.sort_array(F.collect_list(F.struct(F.array_position(names, F.col("board")).alias("section"), "place", "line")))
+    rows = F.sort_array(F.collect_list(F.struct("board", "place", "line")))
     message = [F.date_format("trade_date", "'Sectors on' EEEE, d MMMM yyyy")]
-    for number, title in enumerate(SECTIONS.values(), 1):
-        own = F.transform(F.filter("_rows", lambda r, n=number: r["section"] == n), lambda r: r["line"])
+    for board, title in SECTIONS.items():
+        own = F.transform(F.filter("_rows", _in_section(board)), lambda r: r["line"])
         message.append(F.when(F.size(own) > 0, F.concat(F.lit(f"\n{title}\n"), F.array_join(own, "\n"))))
     return lines.groupBy("as_of_batch").agg(rows.alias("_rows")).join(dates, "as_of_batch").select(
         F.col("as_of_batch").alias("batch_id"), "trade_date", F.concat_ws("\n", *message).alias("message")
