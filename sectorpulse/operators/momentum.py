@@ -106,16 +106,18 @@ def _mean_of_newest(window_rows: Column, n: int) -> Column:
     return total / F.size(newest)
 
 
-def rolling_turnover(daily: DataFrame, partition: list[str] | None = None, lookback: int = LOOKBACK) -> DataFrame:
-    """Moving means and ratios per sector over the last ``lookback`` snapshots.
+def rolling_turnover(
+    daily: DataFrame, partition: list[str] | None = None, lookback: int = LOOKBACK, series: str = "sector"
+) -> DataFrame:
+    """Moving means and ratios per sector (or other ``series``) over the last ``lookback`` snapshots.
 
-    For a row at snapshot ``d`` the window holds the sector's own rows with
+    For a row at snapshot ``d`` the window holds the series' own rows with
     ``day_no`` in ``[d - lookback + 1, d]`` -- a range frame, so absent days
     shorten the window instead of pulling in older rows.  ``ma_n`` averages
     the ``n`` newest rows of it.  Ratios come from the unrounded means,
     rounded half to even to 3 places, and are null when the divisor is 0.
     """
-    keys = (partition or []) + ["sector"]
+    keys = (partition or []) + [series]
     w = Window.partitionBy(*keys).orderBy("day_no").rangeBetween(-(lookback - 1), 0)
     recent = F.sort_array(F.collect_list(F.struct("day_no", "turnover")).over(w), asc=False)
     out = daily.withColumn("_recent", recent)
