@@ -23,6 +23,8 @@ PHONE = (
     r"(?<![\w+])\+(?:\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}"
     r"|\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\d{1,3}[ .-]?\d{2,3}(?:[ .-]?\d\d){2,3}|\d[ .-]?\d{3,4}[ .-]?\d{3,4}))(?!\d)"
 )
+#: Country codes of one and of two digits; all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 #: A whole run of digit groups that may hold card numbers beside others; it ends before a value of another kind.
@@ -148,11 +150,16 @@ def _cards(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=[ .(-])|\d)", 0)
-    rest = F.substr(value, F.char_length(country) + 1, F.char_length(value))
-    digits = F.regexp_replace(rest, r"\D", "")
-    return F.concat(country, _once(_permuted(digits, 10, "phone", key), lambda new: _written_over(rest, new)))
+    """The country code stays, and so does an optional ``(0)``: all spellings of a number get the same digits."""
+    dialled = F.replace(value, F.lit("(0)"), F.lit("()"))
+
+    def changed(digits: Column) -> Column:
+        country = F.regexp_extract(digits, COUNTRY, 0)
+        rest = F.substr(digits, F.char_length(country) + 1, F.char_length(digits))
+        return F.concat(country, _once(rest, lambda r: _permuted(r, 10, "phone", key)))
+
+    new = _once(_once(F.regexp_replace(dialled, r"\D", ""), changed), lambda n: _written_over(dialled, n))
+    return F.replace(new, F.lit("()"), F.lit("(0)"))
 
 
 def _ipv4(value: Column, key: str) -> Column:

@@ -23,12 +23,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .shared import filesystem
 
-#: Equal ranges of page_id, whose sizes decide the bounds of the shards.
+#: About so many ranges of page_id are measured at a time to find the bounds of the shards.
 CELLS = 16_384
 MANIFEST = "temporary string, file string, records bigint, bytes bigint, sha1 string"
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
@@ -137,6 +137,42 @@ def _commit(folder: str):
     return run
 
 
+def _shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
+    """The first page_id of each shard, from ``sizes`` (page_id, bytes).
+
+    Ranges that share their leading bits are measured, and those over half a
+    shard measured again in finer ranges, so that a few ids far from the rest don't
+    push all others into one shard.
+    """
+    low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).first()
+    if total is None:
+        return [0]
+    shift = max(0, (high - low).bit_length() - CELLS.bit_length() + 1)
+    ranges, rows = [], sizes
+    while rows is not None:
+        found = rows.groupBy(F.shiftright("page_id", shift).alias("range")).agg(F.sum("bytes").alias("bytes")).collect()
+        full = [(r.range,) for r in found if shift and r.bytes > shard_bytes // 2]
+        ranges += [(r.range << shift, r.bytes) for r in found if not shift or r.bytes <= shard_bytes // 2]
+        if full:
+            wide = sizes.sparkSession.createDataFrame(full, "range bigint")
+            rows = rows.join(wide, F.shiftright("page_id", shift) == F.col("range"), "left_semi")
+            shift = max(0, shift - max(1, (CELLS // len(full)).bit_length() - 1))
+        else:
+            rows = None
+    shards, done, starts = total // shard_bytes + 1, 0, {}
+    for first, size in sorted(ranges):
+        starts.setdefault(done * shards // total, first)
+        done += size
+    return list(starts.values())
+
+
+def _shard_of(page_id: Column, starts: list[int]) -> Column:
+    """The number of the last shard that starts at or before ``page_id``, by binary search."""
+    firsts = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    steps = F.lit([1 << k for k in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step) <= page_id, at + step).otherwise(at))
+
+
 def write_archive(spark: SparkSession, pages: DataFrame, folder: str, layout: Layout = Layout()) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as WARC files below ``folder``, a new folder; returns the manifest.
 
@@ -149,16 +185,11 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str, layout: La
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     pages = pages.where("page_id is not null")
     size = F.octet_length(F.coalesce("html", F.lit(""))) + 500
-    low, high, total = pages.agg(F.min("page_id"), F.max("page_id"), F.sum(size)).first()
-    low, width = low or 0, ((high or 0) - (low or 0)) // CELLS + 1
-    shards = (total or 0) // layout.shard_bytes + 1
-    cell = F.expr(f"(page_id - {low}) div {width}").cast("int")
-    sizes = {r.cell: r.bytes for r in pages.groupBy(cell.alias("cell")).agg(F.sum(size).alias("bytes")).collect()}
-    bounds, done = [], 0
-    for k in range(max(sizes, default=0) + 1):
-        bounds.append(min(done * shards // max(total or 1, 1), shards - 1))
-        done += sizes.get(k, 0)
-    shard = F.get(F.lit(bounds), cell).cast("bigint")
+    files, path = filesystem(folder)
+    files.create_dir(path, recursive=True)
+    pages.select("page_id", size.alias("bytes")).write.parquet(f"{folder}/_sizes")
+    starts = _shard_starts(spark.read.parquet(f"{folder}/_sizes"), layout.shard_bytes)
+    shard = _shard_of(F.col("page_id"), starts)
 
     payload = F.coalesce("html", F.lit(""))
     hashed = pages.where(F.octet_length(payload) >= layout.least_payload).select("page_id", F.sha2(payload, 256).alias("hash"))
@@ -168,11 +199,9 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str, layout: La
     # A page's revisit mark sorts right before the page, so that the page itself is shuffled once and joined with nothing.
     marks = revisits.select(shard.alias("shard"), "page_id", F.lit(0).alias("kind"), "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"))
     records = pages.select(shard.alias("shard"), "page_id", F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("refers_to"), "url", "html")
-    files, path = filesystem(folder)
-    files.create_dir(path, recursive=True)
     (
         marks.unionByName(records)
-        .repartition(shards, "shard")
+        .repartitionById(len(starts), "shard")
         .sortWithinPartitions("shard", "page_id", "kind")
         .mapInArrow(_write(folder, layout), MANIFEST)
         .write.parquet(f"{folder}/_written")
@@ -220,5 +249,6 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                 if rows:
                     yield _table(rows, RECORDS)
 
-    manifest = spark.read.parquet(f"{folder}/manifest").select("file")
-    return manifest.repartition(max(1, manifest.count()), "file").mapInArrow(run, RECORDS)
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    turn = F.row_number().over(Window.orderBy("file")) - 1
+    return manifest.select("file", turn.alias("turn")).repartitionById(max(1, manifest.count()), "turn").mapInArrow(run, RECORDS)

@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sectorpulse.llm import decontamination, licenses, line_dedup, mixing, ngram_join, pii, quality_rules, toxicity, url_filter, warc
@@ -113,6 +114,17 @@ def test_mixing_keeps_within_a_block_of_the_targets(spark, docs, empty):
     assert mixing.interleave(spark, empty).count() == 0
 
 
+def test_archive_shards_are_even_for_any_page_ids(spark):
+    ids = [-(2**63), *range(400), 2**63 - 1]
+    pages = spark.createDataFrame([(k, "http://a.example/", f"{k}" * 10) for k in ids], "page_id bigint, url string, html string")
+    folder = run_folder(spark, "archive")
+    manifest = warc.write_archive(spark, pages, folder, warc.Layout(shard_bytes=20_000))
+    records = [r.records for r in manifest.collect()]
+    assert sum(records) == len(ids) and len(records) >= 10 and max(records) < 80
+    assert spark.read.parquet(f"{folder}/_written").select(F.input_file_name()).distinct().count() == len(records)
+    assert sorted(r.page_id for r in warc.read_archive(spark, folder).collect()) == ids
+
+
 def test_archives_round_trip(spark):
     html = ["<p>ä</p>", None, "", "<p>ä</p>", "x" * 300_000, "a\r\n\r\nb", "<p>ä</p>"]
     pages = spark.createDataFrame([(k * 10**9, None if k == 2 else f"http://a.example/{k} ü", h, 1) for k, h in enumerate(html)], "page_id bigint, url string, html string, file int")
@@ -177,6 +189,39 @@ def test_full_license_texts(spark):
     assert found == [(k, name) for k, (name, _) in enumerate(rows)]
 
 
+def test_related_licenses_are_told_apart(spark):
+    texts = {
+        "Licensed under CC BY-SA 4.0": [], "Licensed under CC BY-ND 4.0": [], "Licensed under CC BY 3.0": [],
+        "This work is licensed under the GNU Affero General Public License, version 3": [],
+        "This work is licensed under the GNU General Public License, version 1": [],
+        "Here all the rights are reserved.": [],
+        "Licensed under CC BY-SA 4.0. Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0": ["CC-BY-4.0", "CC-BY-NC-4.0"],
+        "This work is licensed under GNU General Public License version 3": ["GPL-3.0"],
+        licenses.full_texts()["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL"): [],
+        "GNU General Public": [],
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [(r.doc_id, r.license) for r in licenses.scan(table).orderBy("doc_id", "first_word").collect()]
+    assert found == [(k, name) for k, names in enumerate(texts.values()) for name in names]
+
+
+def test_all_spellings_of_a_phone_number_stay_linked(spark):
+    # Invented numbers.
+    spellings = {
+        "33": ["+33 1 23 45 67 89", "+33123456789", "+33 (0)1 23 45 67 89", "+33-1-23-45-67-89"],
+        "1": ["+1 (017) 555-7713", "+10175557713", "+1.017.555.7713"],
+        "353": ["+353 1 555 7713", "+35315557713"],
+    }
+    table = spark.createDataFrame([(c, t) for c, texts in spellings.items() for t in texts], "code string, text string")
+    new = {}
+    for r in pii.pseudonymise(table, "key").collect():
+        assert r.n_replaced == 1
+        new.setdefault(r.code, set()).add(re.sub(r"\D", "", r.text.replace("(0)", "")))
+    for code, texts in spellings.items():
+        (digits,) = new[code]
+        assert digits.startswith(code) and digits != re.sub(r"\D", "", texts[0])
+
+
 def test_pseudonyms(spark, docs, empty):
     # Invented values; 4111 1111 1111 1111 is a well-known test number.
     texts = ["card 4111 1111 1111 1111, 2024-02-29", "x 4111111111111111 and 4111111111111112", "a.b@c.example 10.1.2.3 +1 (017) 555-7713", "2023-02-30"]
