@@ -52,31 +52,17 @@ def repeated_line_report(quote_rows: DataFrame) -> DataFrame:
     return per_file.withColumn("extra", F.col("lines") - F.col("distinct_lines")).where(F.col("extra") > 0)
 
 
-def file_line_counts(quote_rows: DataFrame) -> DataFrame:
-    return quote_rows.groupBy("file_name").agg(F.count("*").alias("lines"))
-
-
 def partial_download_report(landed_files: DataFrame, quote_rows: DataFrame) -> DataFrame:
-    """Partial downloads and whether the complete file of the same name landed."""
-    names = landed_files.select("file_name").distinct()
-    partial = names.where(is_partial("file_name")).withColumn(
-        "_complete", F.regexp_replace("file_name", r"\.part$", "")
-    )
-    complete = names.where(~is_partial("file_name")).select(F.col("file_name").alias("_landed_complete"))
-    counts = file_line_counts(quote_rows)
-    pc = counts.select(F.col("file_name").alias("_p"), F.col("lines").alias("_plines"))
-    cc = counts.select(F.col("file_name").alias("_c"), F.col("lines").alias("_clines"))
-    out = (
-        partial.join(complete, partial["_complete"] == complete["_landed_complete"], "left")
-        .join(pc, partial["file_name"] == pc["_p"], "left")
-        .join(cc, partial["_complete"] == cc["_c"], "left")
-    )
-    has_complete = F.col("_landed_complete").isNotNull()
-    return out.select(
-        "file_name",
-        F.when(has_complete, F.col("_complete")).alias("complete_file"),
-        F.coalesce(F.col("_plines"), F.lit(0)).cast("long").alias("partial_lines"),
-        F.when(has_complete, F.coalesce(F.col("_clines"), F.lit(0))).cast("long").alias("complete_lines"),
+    """Partial downloads and whether the complete file of the same name landed, from one pass over the lines."""
+    part = is_partial("file_name")
+    whole = F.regexp_replace("file_name", r"\.part$", "").alias("whole")
+    landed = landed_files.groupBy(whole).agg(F.bool_or(part).alias("partial"), F.bool_or(~part).alias("complete")).where("partial")
+    lines = quote_rows.groupBy(whole).agg(F.count_if(part).alias("partial_lines"), F.count_if(~part).alias("complete_lines"))
+    return landed.join(lines, "whole", "left").select(
+        F.concat("whole", F.lit(".part")).alias("file_name"),
+        F.when(F.col("complete"), F.col("whole")).alias("complete_file"),
+        F.coalesce("partial_lines", F.lit(0)).cast("long").alias("partial_lines"),
+        F.when(F.col("complete"), F.coalesce("complete_lines", F.lit(0))).cast("long").alias("complete_lines"),
     )
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from ..operators import history as H
 from ..operators import leaderboard as L
 from ..operators import matrix as X
-from ..operators.summary import index_return_lookup, total_rows
+from ..operators.summary import TOTAL_BAND, index_return_lookup, summary_input, total_rows
 from ..sources.store import append_rows, read_capped_log, read_current, replace_table, stored
 from ..sources.tables import Landing, kept_folder, run_folder
-from .core import index_of, landing, sector_summary_of, turnover_momentum_of
+from .core import index_of, landing, quotes_of, sector_summary_of, turnover_momentum_of
 
 SECTOR_LOG_COLUMNS = [
     "position", "batch_id", "trade_date", "sector", "cap_band", "advancers", "decliners", "return_pct",
@@ -120,11 +120,14 @@ def return_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def momentum_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Top and bottom five sectors by 5/20 ratio on the sector log's newest date, with streaks."""
+    """Top and bottom five sectors by 5/20 ratio on the sector log's newest date, with streaks.
+
+    That date is the newest with stock lines of any sector, so the sector log isn't built for it.
+    """
     land = landing(spark, root)
-    sector_log, _ = sector_log_of(land)
+    dates = summary_input(quotes_of(land)).select("trade_date", F.lit(TOTAL_BAND).alias("cap_band"))
     momentum_log, _ = momentum_log_of(land)
-    return L.momentum_leaderboard(sector_log, momentum_log)
+    return L.momentum_leaderboard(dates, momentum_log)
 
 
 def leaderboard_history(spark: SparkSession, root: str) -> DataFrame:

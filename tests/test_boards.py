@@ -1,4 +1,4 @@
-"""Boards, matrices, pairing and the digest by hand.  All rows are made up for the test."""
+"""Boards, matrices, pairing and the digest by hand, on rows made up for the test unless a table is named."""
 
 from datetime import date, datetime
 
@@ -8,6 +8,7 @@ from sectorpulse.operators import calendar as C
 from sectorpulse.operators import history as H
 from sectorpulse.operators import leaderboard as L
 from sectorpulse.operators import matrix as X
+from sectorpulse.plans import core, history
 
 D1, D2, D3 = date(2024, 1, 4), date(2024, 1, 5), date(2024, 1, 9)
 SUMMARY = "position int, trade_date date, sector string, cap_band string, advancers bigint, decliners bigint, return_pct double"
@@ -88,3 +89,10 @@ def test_pairing_and_pending_dates(spark):
     dates = lambda *days: spark.createDataFrame([(d,) for d in days], "trade_date date")
     pending = C.pending_dates(dates(D1, D2, D3), dates(D1, D2), dates(D1, D3)).collect()
     assert sorted(map(tuple, pending)) == [(D2, False, True), (D3, True, False)]
+
+
+def test_momentum_board_is_of_the_sector_logs_newest_date(spark, odd_root):
+    land = core.landing(spark, odd_root)
+    expected = L.momentum_leaderboard(history.sector_log_of(land)[0], history.momentum_log_of(land)[0])
+    got = history.momentum_leaderboard(spark, odd_root)
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str) != []

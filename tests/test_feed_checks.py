@@ -71,3 +71,12 @@ def test_published_matrix_covers_the_newest_logged_dates(spark, odd_root):
     log = history.sector_log_build(spark, odd_root)
     logged = sorted({r.trade_date for r in log.select("trade_date").distinct().collect()})[-X.KEEP_DATES :]
     assert sorted({r.trade_date for r in matrix.select("trade_date").distinct().collect()}) == logged
+
+
+def test_partial_downloads_name_their_complete_file(spark):
+    # Invented deliveries: one completed, one not, one completed by a file without lines.
+    names = ["a.csv", "a.csv.part", "a.csv.part", "b.csv.part", "c.csv", "c.csv.part", "d.csv"]
+    landed = spark.createDataFrame([(n,) for n in names], "file_name string")
+    lines = spark.createDataFrame([(n,) for n in ["a.csv"] * 3 + ["a.csv.part", "b.csv.part", "b.csv.part", "d.csv"]], "file_name string")
+    got = sorted(tuple(r) for r in Q.partial_download_report(landed, lines).collect())
+    assert got == [("a.csv.part", "a.csv", 1, 3), ("b.csv.part", None, 2, None), ("c.csv.part", "c.csv", 0, 0)]
