@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
-The index is a table of segments.  A segment covers about a megabyte of
+The index is a table of segments.  A segment covers about 256 KB of
 neighbouring documents and stores, for each word, the sorted positions at
-which it occurs.  Building it needs no shuffle, and one index serves any
-number of benchmarks.
+which it occurs, in as few bytes as the segment's length allows.  Building it
+needs no shuffle, and one index serves any number of benchmarks.
 
 A search takes a phrase's words from the rarest of the segment to the most
 frequent.  The rarest word's positions, less its place in the phrase, are
@@ -29,6 +29,18 @@ from .text import ALPHANUMERIC, LOWER, blocks, span_hashes, word_spans
 SEGMENT_SCHEMA = "doc_ids binary, present binary, edges binary, terms binary, counts binary, positions binary"
 #: Benchmark text that a task searches for at once; a longer benchmark takes several turns.
 QUERY_BYTES = 8 << 20
+#: Segments that a task holds while the parts of a long benchmark pass by, in bytes of the index.
+HELD_BYTES = 16 << 20
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """The numbers, none below zero, in the fewest bytes that hold the largest."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def _widen(data: bytes, count: int) -> np.ndarray:
+    """What :func:`_narrow` was given: ``count`` numbers."""
+    return np.frombuffer(data, f"u{len(data) // count}" if count else np.uint8).astype(np.int32)
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,8 +64,8 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.array(own.is_valid()),
                 edges.astype(np.int32),
                 ordered[heads],
-                np.diff(np.append(heads, len(words))).astype(np.int32),
-                order.astype(np.int32),
+                _narrow(np.diff(np.append(heads, len(words)))),
+                _narrow(order),
             )
             yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], [x.split()[0] for x in SEGMENT_SCHEMA.split(", ")])
 
@@ -70,8 +82,10 @@ class Segment:
     def __init__(self, row: dict[str, bytes]):
         self.doc_ids, self.edges = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["edges"], np.int32)
         self.present = np.frombuffer(row["present"], bool)
-        self.terms, self.positions = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["positions"], np.int32)
-        self.ends = np.cumsum(np.frombuffer(row["counts"], np.int32), dtype=np.int64)
+        self.terms, self.positions = np.frombuffer(row["terms"], np.uint64), _widen(row["positions"], int(self.edges[-1]))
+        self.ends = np.cumsum(_widen(row["counts"], len(self.terms)), dtype=np.int64)
+        self.hit = np.zeros(len(self.positions), bool)
+        self.found: list[set[str]] = [set() for _ in self.doc_ids]
 
     def find(self, terms: np.ndarray) -> np.ndarray:
         """Each word's number in the segment, -1 for words it doesn't have."""
@@ -114,30 +128,47 @@ def _phrases(folder: str, part: str, window: int) -> list[tuple[np.ndarray, np.n
     return [(np.concatenate(rows), np.concatenate(items), ids) for rows, items in by_length.values()]
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Segment]]:
+    """Segments in runs of about HELD_BYTES."""
+    held, size = [], 0
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = {c: batch[c][k].as_py() for c in batch.schema.names}
+            held.append(Segment(row))
+            size += sum(map(len, row.values()))
+            if size >= HELD_BYTES:
+                yield held
+                held, size = [], 0
+    yield held
+
+
+def _mark(segment: Segment, phrases: np.ndarray, items: np.ndarray, ids: list[str], slop: int) -> None:
+    """Note in the segment which of its words lie in a phrase, and the items found in each document."""
+    numbers = segment.find(phrases)
+    for row in np.flatnonzero((numbers >= 0).all(axis=1)).tolist():
+        starts = segment.matches(numbers[row], slop)
+        for start in starts.tolist():
+            segment.hit[start : start + phrases.shape[1]] = True
+        for doc in np.unique(np.searchsorted(segment.edges, starts, "right") - 1).tolist():
+            segment.found[doc].add(ids[items[row]])
+
+
 def _search(folder: str, window: int, slop: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = parquet_parts(folder)
-        for batch in batches:
-            for k in range(batch.num_rows):
-                segment = Segment({c: batch[c][k].as_py() for c in batch.schema.names})
-                hit = np.zeros(len(segment.positions), bool)
-                found: list[set[str]] = [set() for _ in segment.doc_ids]
-                for part in parts:
-                    for phrases, items, ids in _phrases(folder, part, window):
-                        numbers = segment.find(phrases)
-                        for row in np.flatnonzero((numbers >= 0).all(axis=1)).tolist():
-                            starts = segment.matches(numbers[row], slop)
-                            for start in starts.tolist():
-                                hit[start : start + phrases.shape[1]] = True
-                            for doc in np.unique(np.searchsorted(segment.edges, starts, "right") - 1).tolist():
-                                found[doc].add(ids[items[row]])
-                hits = np.concatenate([[0], np.cumsum(hit)])
+        for segments in _stretches(batches):
+            for part in parts:
+                for phrases, items, ids in _phrases(folder, part, window):
+                    for segment in segments:
+                        _mark(segment, phrases, items, ids, slop)
+            for segment in segments:
+                hits = np.concatenate([[0], np.cumsum(segment.hit)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(segment.doc_ids, mask=~segment.present),
                         pa.array(np.diff(segment.edges).astype(np.int64)),
                         pa.array(np.diff(hits[segment.edges])),
-                        pa.array([sorted(x) for x in found], pa.list_(pa.string())),
+                        pa.array([sorted(x) for x in segment.found], pa.list_(pa.string())),
                     ],
                     ["doc_id", "n_words", "n_hit", "items"],
                 )

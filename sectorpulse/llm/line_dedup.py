@@ -8,7 +8,9 @@
    arrays: a fingerprint, the number of documents, and the document that
    keeps the line.  The shards are files in the shared folder.
 3. Documents probe these arrays where they lie; no line is joined or moved.
-   A line that isn't indexed meets a foreign fingerprint and stays.
+   A line that isn't indexed meets a foreign fingerprint and stays.  With more
+   shards than a task holds, long stretches of text probe one shard after
+   another, so that each is read once a stretch.
 """
 
 from __future__ import annotations
@@ -27,13 +29,15 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import run_folder
 from .shared import parquet_parts, read_part, without
-from .text import blocks, mix
+from .text import mix
 
 SPACE = b" \t\n\v\f\r"
 #: Lines in a shard: at 24 bytes a line, a shard takes about 12 MB.
 SHARD_LINES = 1 << 19
 #: Shards that a worker keeps in memory.
 SHARDS_HELD = 8
+#: Text that probes the shards together where there are more of them than a worker keeps.
+STRETCH_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -122,13 +126,13 @@ def _build_shard(table: pa.Table) -> pa.Table:
 
 
 @lru_cache(maxsize=SHARDS_HELD)
-def _shard(folder: str, shard: int) -> tuple[PerfectHash, np.ndarray, np.ndarray] | None:
+def _shard(folder: str, shard: int) -> tuple[PerfectHash, np.ndarray, np.ndarray, np.ndarray] | None:
     parts = parquet_parts(f"{folder}/shard={shard}") if shard in _shards(folder) else []
     if not parts:
         return None
     row = read_part(folder, parts[0]).to_pylist()[0]
     index = PerfectHash(row["seed"], np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["words"], np.uint64))
-    return index, np.frombuffer(row["fingerprints"], np.uint64), np.frombuffer(row["keepers"], np.int64)
+    return index, np.frombuffer(row["fingerprints"], np.uint64), np.frombuffer(row["n_docs"], np.int64), np.frombuffer(row["keepers"], np.int64)
 
 
 @lru_cache(maxsize=4)
@@ -136,18 +140,28 @@ def _shards(folder: str) -> frozenset[int]:
     return frozenset(int(p.split("/shard=")[1].split("/")[0]) for p in parquet_parts(folder))
 
 
-def _keepers(folder: str, shards: int, hashes: list[int]) -> np.ndarray:
-    """For each line hash the document that keeps the line, or None where every document does."""
-    high, low = _halves(hashes)
-    keeper, shard = np.full(len(high), None, object), high.view(np.int64) % shards
-    for k in np.unique(shard).tolist():
-        if loaded := _shard(folder, k):
-            index, fingerprints, keepers = loaded
-            own = np.flatnonzero(shard == k)
-            slots = index.slots(high[own], low[own])
-            real = (slots >= 0) & (fingerprints[slots] == low[own])
-            keeper[own[real]] = keepers[slots[real]]
-    return keeper
+@dataclass(frozen=True)
+class LineIndex:
+    """A folder with the perfect hashes of repeated lines, and the number of shards they are dealt into."""
+
+    folder: str
+    shards: int
+
+    def keepers(self, hashes: list[int], min_docs: int) -> np.ndarray:
+        """For each line hash the document that keeps the line, or None where every document does."""
+        high, low = _halves(hashes)
+        keeper = np.full(len(high), None, object)
+        if not self.shards:
+            return keeper
+        shard = high.view(np.int64) % self.shards
+        for k in np.unique(shard).tolist():
+            if loaded := _shard(self.folder, k):
+                index, fingerprints, n_docs, keepers = loaded
+                own = np.flatnonzero(shard == k)
+                slots = index.slots(high[own], low[own])
+                real = (slots >= 0) & (fingerprints[slots] == low[own]) & (n_docs[slots] >= min_docs)
+                keeper[own[real]] = keepers[slots[real]]
+        return keeper
 
 
 def _count_lines(rule: RepeatedLines):
@@ -167,45 +181,54 @@ def _count_lines(rule: RepeatedLines):
     return run
 
 
-def _drop_lines(rule: RepeatedLines, folder: str, shards: int):
+def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in runs of ``size`` bytes or a little more."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.nbytes for x in held) >= size:
+            yield held
+            held = []
+    yield held
+
+
+def _lines(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
+    """Each text's lines, one text at a time."""
+    return ((text.as_py() or b"").split(b"\n") for text in batch["text"].cast(pa.large_binary()))
+
+
+def _drop_lines(rule: RepeatedLines, index: LineIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, n_lines, n_dropped = [], [], []
-            ids = batch["doc_id"].to_pylist()
-            for first, end, *_ in blocks(batch["text"], 8 << 20):
-                split = [(t or b"").split(b"\n") for t in batch["text"].slice(first, end - first).cast(pa.large_binary()).to_pylist()]
-                found = [rule.hashes(lines) for lines in split]
-                keepers = iter(_keepers(folder, shards, [h for _, own in found for h in own]) if shards else ())
-                for doc_id, lines, (places, _) in zip(ids[first:end], split, found):
-                    gone = {p for p in places if shards and (k := next(keepers)) is not None and k != doc_id}
+        for stretch in _stretches(batches, STRETCH_BYTES if index.shards > SHARDS_HELD else 0):
+            places, hashes = [], []
+            for batch in stretch:
+                for lines in _lines(batch):
+                    own, found = rule.hashes(lines)
+                    places.append(own)
+                    hashes += found
+            long_lines, keepers = iter(places), iter(index.keepers(hashes, rule.min_docs))
+            for batch in stretch:
+                texts, n_lines, n_dropped = [], [], []
+                for doc_id, lines, own in zip(batch["doc_id"].to_pylist(), _lines(batch), long_lines):
+                    gone = {p for p in own if (k := next(keepers)) is not None and k != doc_id}
                     n_lines.append(len(lines))
                     n_dropped.append(len(gone))
                     texts.append(b"\n".join(x for k, x in enumerate(lines) if k not in gone).decode())
-            kept = pa.array(texts, pa.string())
-            if batch["text"].null_count:
-                kept = pc.if_else(pc.is_null(batch["text"]), None, kept)
-            rest = [(c, batch[c]) for c in batch.schema.names if c != "text"]
-            columns = [*rest, ("text", kept), ("n_lines", pa.array(n_lines, pa.int64())), ("n_dropped", pa.array(n_dropped, pa.int64()))]
-            yield pa.RecordBatch.from_arrays([v for _, v in columns], [k for k, _ in columns])
+                kept = pa.array(texts, pa.string())
+                if batch["text"].null_count:
+                    kept = pc.if_else(pc.is_null(batch["text"]), None, kept)
+                rest = [(c, batch[c]) for c in batch.schema.names if c != "text"]
+                columns = [*rest, ("text", kept), ("n_lines", pa.array(n_lines, pa.int64())), ("n_dropped", pa.array(n_dropped, pa.int64()))]
+                yield pa.RecordBatch.from_arrays([v for _, v in columns], [k for k, _ in columns])
 
     return run
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, rule: RepeatedLines = RepeatedLines()) -> DataFrame:
-    """All rows of ``docs`` with repeated lines gone from ``text``, and how many: n_lines before, n_dropped.
-
-    Lines are compared without outer ASCII space and with A-Z lower-cased.  A
-    repeated line stays only in the document with the largest doc_id that has
-    it, there as often as it occurs.  An empty text is one empty line; a null
-    text counts as one too and stays null.  A row without doc_id keeps no
-    repeated line.  Rows that repeat a doc_id each count as a document and are
-    treated alike.  Input columns named n_lines or n_dropped are replaced.
-    """
-    docs = without(docs, "n_lines", "n_dropped")
-    docs = docs.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")})
+def build_index(spark: SparkSession, docs: DataFrame, rule: RepeatedLines = RepeatedLines()) -> LineIndex:
+    """Index the lines that ``docs`` (doc_id, text) repeat as often as ``rule`` says."""
     folder = run_folder(spark, "lines")
     (
-        docs.select("doc_id", "text")
+        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .mapInArrow(_count_lines(rule), "high bigint, low bigint, doc_id bigint")
         .groupBy("high", "low")
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
@@ -222,8 +245,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, rule: RepeatedLine
             .write.partitionBy("shard")
             .parquet(f"{folder}/index")
         )
+    return LineIndex(f"{folder}/index", shards)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, rule: RepeatedLines = RepeatedLines(), index: LineIndex | None = None) -> DataFrame:
+    """All rows of ``docs`` with repeated lines gone from ``text``, and how many: n_lines before, n_dropped.
+
+    Lines are compared without outer ASCII space and with A-Z lower-cased.  A
+    repeated line stays only in the document with the largest doc_id that has
+    it, there as often as it occurs.  An empty text is one empty line; a null
+    text counts as one too and stays null.  A row without doc_id keeps no
+    repeated line.  Rows that repeat a doc_id each count as a document and are
+    treated alike.  Input columns named n_lines or n_dropped are replaced.
+
+    Pass an ``index`` to use it again, also with a larger ``min_docs``.
+    """
+    docs = without(docs, "n_lines", "n_dropped")
+    docs = docs.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")})
+    index = index or build_index(spark, docs, rule)
     order = [c for c in docs.columns if c != "text"]
     types = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
     schema = ", ".join(f"`{c}` {types[c]}" for c in order) + ", text string, n_lines bigint, n_dropped bigint"
-    result = docs.select(*(F.col(f"`{c}`") for c in [*order, "text"])).mapInArrow(_drop_lines(rule, f"{folder}/index", shards), schema)
+    result = docs.select(*(F.col(f"`{c}`") for c in [*order, "text"])).mapInArrow(_drop_lines(rule, index), schema)
     return result.select(*(F.col(f"`{c}`") for c in docs.columns), "n_lines", "n_dropped")

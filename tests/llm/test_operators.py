@@ -276,3 +276,24 @@ def test_urls_without_labels(spark):
         verdicts = {r.page_id: r.verdict for r in url_filter.judge(pages, rules, model).collect()}
         assert verdicts == {1: "block", 2: "allow", 3: "allow"}
     assert url_filter.judge(pages.where("false"), rules, None).count() == 0
+
+
+def test_a_small_memory_finds_the_same(spark, monkeypatch):
+    # Made-up lines and items: many shards of lines, and a benchmark that comes in many parts.
+    line = "a line that stands in many of the documents, number {}"
+    texts = ["\n".join(line.format(k) for k in range(n % 7, 60, 7)) for n in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(2)
+    items = spark.createDataFrame([(k, line.format(k)) for k in range(0, 90, 2)], "item_id bigint, text string")
+
+    def results():
+        kept = line_dedup.drop_repeated_lines(spark, docs)
+        stricter = line_dedup.drop_repeated_lines(spark, docs, line_dedup.RepeatedLines(min_docs=6), line_dedup.build_index(spark, docs))
+        found = decontamination.find_benchmark(spark, docs, items)
+        return [sorted(x.collect()) for x in (kept, stricter, found)]
+
+    whole = results()
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 3)
+    monkeypatch.setattr(decontamination, "QUERY_BYTES", 200)
+    assert results() == whole
+    assert {r.n_dropped for r in whole[0]} > {0} and all(r.n_hit for r in whole[2])
+    assert sum(r.n_dropped for r in whole[1]) < sum(r.n_dropped for r in whole[0])
