@@ -3,12 +3,13 @@
 Edges are rewritten by alternating star contractions until every node
 points at the smallest node of its component.  Each round is written to
 the shared folder and read again, which cuts the lineage and survives the
-loss of executors.
+loss of executors.  A node's smallest neighbour is found by an aggregation and
+joined back, so that a node with very many links is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import run_folder
@@ -45,16 +46,15 @@ def _settled(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the node's smallest neighbour."""
     both = links.select("node", F.col("low").alias("other")).unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("other")))
-    least = F.least(F.min("other").over(Window.partitionBy("node")), "node")
-    return both.withColumn("low", least).where("other > node and other <> low").select(F.col("other").alias("node"), "low").distinct()
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    return both.join(least, "node").withColumn("low", F.least("least", "node")).where("other > node and other <> low").select(F.col("other").alias("node"), "low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point a node and its smaller neighbours at the smallest of them."""
-    least = F.min("low").over(Window.partitionBy("node"))
-    pairs = links.withColumn("least", least)
+    least = links.groupBy("node").agg(F.min("low").alias("least"))
     return (
-        pairs.select(F.explode(F.array("node", "low")).alias("node"), F.col("least").alias("low"))
+        links.join(least, "node").select(F.explode(F.array("node", "low")).alias("node"), F.col("least").alias("low"))
         .where("node <> low")
         .distinct()
     )

@@ -19,8 +19,9 @@ differing shingles.
    sketches of the whole sets, folded to one width, rule out all pairs that
    differ in too many bits.
 4. What remains forms small groups, to which the texts are sent once.  There
-   the shingle sets decide.  Large groups are cut into pieces, and each two
-   pieces meet in a task of their own.
+   the shingle sets decide.  Large groups are cut into pieces, and the group's
+   first document visits each of them.  Whatever joins it needs no further
+   comparison among itself; only the rest meets all other pieces.
 5. Tasks return stars, not pairs, and components join them up.
 
 Documents with equal sets are one node throughout.  Sets and shingles are
@@ -29,19 +30,19 @@ compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import run_folder
 from .components import components
-from .shared import small_side
+from .shared import names_of, small_side
 from .text import mix, shingle_sets, signed
 
 #: Rows, and shingles in all, that one piece of a large group holds on average.
@@ -173,18 +174,19 @@ def _keys(rule: Similarity):
     return run
 
 
-def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.ndarray, rule: Similarity, linked, folded: np.ndarray) -> list[tuple[int, int]]:
+def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, sides: np.ndarray, rule: Similarity, linked, folded: np.ndarray) -> list[tuple[int, int]]:
     """Join what ``linked`` accepts of the pairs whose sizes and sketches allow a link; (id, smallest id joined to it).
 
-    Two documents that are both ``folded`` are not compared here.
+    Two documents that are both ``folded`` are not compared here, nor are two of
+    the same side where there are two.
     """
     root = np.arange(len(ids))
-    within = pieces.min() == pieces.max()
+    within = sides.min() == sides.max()
     for i in range(len(ids) - 1):
         small, large = np.minimum(sizes[i], sizes[i + 1 :]), np.maximum(sizes[i], sizes[i + 1 :])
         fits = (root[i + 1 :] != root[i]) & (100 * small >= rule.percent * large)
         if not within:
-            fits &= pieces[i + 1 :] != pieces[i]
+            fits &= sides[i + 1 :] != sides[i]
         if folded[i]:
             fits &= ~folded[i + 1 :]
         rest = np.flatnonzero(fits) + i + 1
@@ -198,7 +200,7 @@ def _stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, pieces: np.
     return [(own, lowest[r]) for own, r in zip(ids.tolist(), root.tolist()) if own != lowest[r]]
 
 
-def _stars_by_width(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], pieces: np.ndarray, rule: Similarity, linked=lambda i, j: True) -> list[tuple[int, int]]:
+def _stars_by_width(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], sides: np.ndarray, rule: Similarity, linked=lambda i, j: True) -> list[tuple[int, int]]:
     """The stars of documents with sketches of several widths, so that a long one does not widen all others.
 
     Each pair is compared at the width of the narrower sketch; partners'
@@ -209,12 +211,43 @@ def _stars_by_width(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], p
         own = np.flatnonzero((widths == width) | (widths == 2 * width))
         if len(own) > 1:
             folded = np.stack([_fold(sketches[k], width) for k in own.tolist()])
-            stars += _stars(ids[own], sizes[own], folded, pieces[own], rule, lambda i, j, own=own: linked(own[i], own[j]), widths[own] > width)
+            stars += _stars(ids[own], sizes[own], folded, sides[own], rule, lambda i, j, own=own: linked(own[i], own[j]), widths[own] > width)
     return stars
 
 
-def _edges(stars: list[tuple[int, int]]) -> pa.Table:
-    return pa.table({"a": pa.array([x for x, _ in stars], pa.int64()), "b": pa.array([x for _, x in stars], pa.int64())})
+def _apart(members: np.ndarray, ids: np.ndarray, stars: list[tuple[int, int]], meet: int) -> list[int]:
+    """The members that no star joins to the one named as the group; all of them where that one has no id."""
+    if not (members == meet).any():
+        return members.tolist()
+    root = {k: k for k in ids.tolist()}
+
+    def top(k: int) -> int:
+        while root[k] != k:
+            root[k] = k = root[root[k]]
+        return k
+
+    for a, b in stars:
+        root[top(a)] = top(b)
+    first = top(int(ids[members == meet][0]))
+    return [m for m, k in zip(members.tolist(), ids.tolist()) if top(k) != first]
+
+
+LINKS = "a bigint, b bigint, meet bigint, member bigint"
+
+
+def _links(found: list[tuple[int | None, int | None, int, int | None]]) -> pa.Table:
+    """Links (a, b), and the members of a group in pieces that are still to meet the other pieces."""
+    columns = zip(*found) if found else ((), (), (), ())
+    return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(names_of(LINKS), columns)})
+
+
+def _compared(table: pa.Table, rule: Similarity, sketches: list[bytes], linked=lambda i, j: True) -> list[tuple]:
+    """Rows of :func:`_links` for the rows of one place."""
+    ids, members, sizes, sides = (np.array(table[c]) for c in ("doc_id", "member", "n_shingles", "side"))
+    meet = table["meet"][0].as_py()
+    stars = _stars_by_width(ids, sizes, sketches, sides, rule, linked)
+    left = _apart(members, ids, stars, meet) if table["pieces"][0].as_py() > 1 else []
+    return [(a, b, meet, None) for a, b in stars] + [(None, None, meet, m) for m in left]
 
 
 def _sift(rule: Similarity):
@@ -222,14 +255,12 @@ def _sift(rule: Similarity):
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("meet", "ascending"), ("low", "ascending"), ("high", "ascending")])
-        ids, sizes, pieces = (np.array(table[c]) for c in ("doc_id", "n_shingles", "piece"))
-        sketches = table["sketch"].to_pylist()
         places = np.stack([np.array(table[c]) for c in ("meet", "low", "high")])
-        cuts = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1).tolist(), len(ids)]
-        stars = []
+        cuts = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
+        sketches, found = table["sketch"].to_pylist(), []
         for a, b in zip(cuts[:-1], cuts[1:]):
-            stars += _stars_by_width(ids[a:b], sizes[a:b], sketches[a:b], pieces[a:b], rule)
-        return _edges(stars)
+            found += _compared(table.slice(a, b - a), rule, sketches[a:b])
+        return _links(found)
 
     return run
 
@@ -239,28 +270,51 @@ def _verify(rule: Similarity):
 
     def run(table: pa.Table) -> pa.Table:
         sets = list(shingle_sets(table["text"], rule.words))
-        sizes = np.array([len(s) for s in sets])
-        sketches = [_whole_sketch(s, rule) for s in sets]
 
         def linked(i: int, j: int) -> bool:
             return rule.links(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), len(sets[i]), len(sets[j]))
 
-        return _edges(_stars_by_width(np.array(table["doc_id"]), sizes, sketches, np.array(table["piece"]), rule, linked))
+        table = table.append_column("n_shingles", pa.array([len(s) for s in sets], pa.int64()))
+        return _links(_compared(table, rule, [_whole_sketch(s, rule) for s in sets], linked))
 
     return run
 
 
-def _in_pieces(members: DataFrame, member: str = "doc_id", shingles: str = "0") -> DataFrame:
-    """Cut each ``meet`` group into pieces of bounded size; a row goes to every pair (low, high) of its piece."""
-    needed = F.greatest(F.count("*") / PIECE, F.sum(F.expr(shingles)) / PIECE_SHINGLES)
-    sizes = members.groupBy("meet").agg(F.ceil(needed).cast("int").alias("pieces"))
-    return (
-        members.join(sizes, "meet")
-        .withColumn("piece", F.pmod(F.xxhash64(member), F.col("pieces")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
-        .drop("pieces", "other")
-    )
+PLACE = ("member", "meet", "pieces", "low", "high", "side")
+
+
+def _pieces() -> Column:
+    """The number of bounded pieces for a group of ``members`` rows with ``shingles``."""
+    return F.ceil(F.greatest(F.count("*") / PIECE, F.sum("shingles") / PIECE_SHINGLES)).cast("int")
+
+
+def _first_places(cut: DataFrame) -> DataFrame:
+    """Each member in its own piece, and the one that the group is named for in all of them."""
+    every = F.sequence(F.lit(0), F.col("pieces") - 1)
+    low = F.explode(F.when(F.col("member") == F.col("meet"), every).otherwise(F.array("piece")))
+    return cut.withColumns({"low": low, "high": F.lit(0), "side": F.lit(0)}).select(*PLACE)
+
+
+def _later_places(cut: DataFrame, left: DataFrame) -> DataFrame:
+    """Those ``left`` (meet, member) on one side, all members of their group on the other; both sides in pieces."""
+    left = cut.join(left, ["meet", "member"])
+    turns = left.groupBy("meet").agg(_pieces().alias("turns"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = left.join(turns, "meet").withColumns({"low": every("pieces"), "high": F.pmod(F.xxhash64("member", F.lit(1)), "turns").cast("int"), "side": F.lit(0)})
+    others = cut.join(turns, "meet").withColumns({"low": F.col("piece"), "high": every("turns"), "side": F.lit(1)})
+    return own.unionByName(others).withColumn("pieces", F.lit(1)).select(*PLACE)
+
+
+def _group_links(spark: SparkSession, members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that join up what ``compare`` finds linked in the groups of ``members`` (member, meet, shingles)."""
+    cut = members.join(members.groupBy("meet").agg(_pieces().alias("pieces")), "meet")
+    cut = cut.withColumn("piece", F.pmod(F.xxhash64("member"), "pieces").cast("int"))
+    path = f"{run_folder(spark, 'links')}/first"
+    compare(_first_places(cut)).write.parquet(path)
+    found = spark.read.parquet(path)
+    left = found.where("member is not null").select("meet", "member").distinct()
+    links = found.where("a is not null")
+    return (links if left.isEmpty() else links.unionByName(compare(_later_places(cut, left)))).select("a", "b")
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -283,22 +337,26 @@ def similar_groups(spark: SparkSession, docs: DataFrame, rule: Similarity = Simi
     ).distinct().write.parquet(f"{folder}/meeting")
     meeting = spark.read.parquet(f"{folder}/meeting")
     invited = meeting.unionByName(meeting.select(F.col("meet").alias("set_id"), "meet").distinct())
-    sketched = sets.join(nodes.withColumnRenamed("node", "doc_id"), ["set_id", "doc_id"])
+    sketched = sets.join(nodes.withColumnRenamed("node", "doc_id"), ["set_id", "doc_id"]).withColumnRenamed("set_id", "member")
     tasks = max(1, meeting.count() // 4000)
-    possible = (
-        _in_pieces(invited, "set_id")
-        .join(sketched, "set_id")
-        .drop("set_id")
-        .groupBy(F.pmod(F.xxhash64("meet", "low", "high"), F.lit(tasks)))
-        .applyInArrow(_sift(rule), "a bigint, b bigint")
-    )
+
+    def sift(places: DataFrame) -> DataFrame:
+        task = F.pmod(F.xxhash64("meet", "low", "high"), F.lit(tasks))
+        return places.join(sketched, "member").groupBy(task).applyInArrow(_sift(rule), LINKS)
+
+    possible = _group_links(spark, invited.select(F.col("set_id").alias("member"), "meet", F.lit(0).alias("shingles")), sift)
     grouped = components(spark, possible).select(F.col("node").alias("doc_id"), F.col("component").alias("meet"))
     grouped = grouped.unionByName(grouped.select(F.col("meet").alias("doc_id"), "meet").distinct())
-    lengths = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    _in_pieces(grouped.join(lengths, "doc_id"), shingles="n_shingles").drop("n_shingles").write.parquet(f"{folder}/grouped")
-    # Few documents are left to compare, so they mostly go to the texts and not all texts to them.
-    gathered = docs.join(small_side(spark.read.parquet(f"{folder}/grouped")), "doc_id")
-    links = gathered.groupBy("meet", "low", "high").applyInArrow(_verify(rule), "a bigint, b bigint")
+    lengths = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("shingles"))
+
+    def verify(places: DataFrame) -> DataFrame:
+        # Few documents are left to compare, so they mostly go to the texts and not all texts to them.
+        path = f"{run_folder(spark, 'places')}/rows"
+        places.withColumn("doc_id", F.col("member")).write.parquet(path)
+        gathered = docs.join(small_side(spark.read.parquet(path)), "doc_id")
+        return gathered.groupBy("meet", "low", "high").applyInArrow(_verify(rule), LINKS)
+
+    links = _group_links(spark, grouped.join(lengths, "doc_id").withColumnRenamed("doc_id", "member"), verify)
     joined = components(spark, links)
     return (
         sets.drop("sketch").distinct()

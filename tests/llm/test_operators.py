@@ -278,6 +278,31 @@ def test_urls_without_labels(spark):
     assert url_filter.judge(pages.where("false"), rules, None).count() == 0
 
 
+def test_large_groups_in_pieces(spark, monkeypatch):
+    # Texts made up for the test: copies of two texts with more and more words changed, and of one that drifts away.
+    random, texts = np.random.default_rng(11), []
+    for seed in (21, 22):
+        for n in range(60):
+            words = _text(seed, 200).split()
+            for place in random.integers(0, 200, n // 12):
+                words[place] = f"x{random.integers(1000)}"
+            texts.append(" ".join(words))
+    texts += [" ".join(_text(23, 400).split()[k : k + 200]) for k in range(0, 160, 4)]
+    rows = [(None if k == 70 else k, texts[k]) for k in random.permutation(len(texts)).tolist()]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+
+    def groups():
+        return sorted((r.doc_id, r.component_id) for r in ngram_join.similar_groups(spark, docs).collect() if r.doc_id is not None)
+
+    whole, later = groups(), []
+    places = ngram_join._later_places
+    monkeypatch.setattr(ngram_join, "PIECE", 7)
+    monkeypatch.setattr(ngram_join, "_later_places", lambda *x: later.append(1) or places(*x))
+    assert groups() == whole and later
+    sizes = Counter(c for _, c in whole)
+    assert sorted(sizes.values())[-3] > 20
+
+
 def test_a_small_memory_finds_the_same(spark, monkeypatch):
     # Made-up lines and items: many shards of lines, and a benchmark that comes in many parts.
     line = "a line that stands in many of the documents, number {}"
