@@ -128,15 +128,15 @@ def _phrases(folder: str, part: str, window: int) -> list[tuple[np.ndarray, np.n
     return [(np.concatenate(rows), np.concatenate(items), ids) for rows, items in by_length.values()]
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Segment]]:
-    """Segments in runs of about HELD_BYTES."""
+def _stretches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[list[Segment]]:
+    """Segments in runs of ``least`` bytes or a little more."""
     held, size = [], 0
     for batch in batches:
         for k in range(batch.num_rows):
             row = {c: batch[c][k].as_py() for c in batch.schema.names}
             held.append(Segment(row))
             size += sum(map(len, row.values()))
-            if size >= HELD_BYTES:
+            if size >= least:
                 yield held
                 held, size = [], 0
     yield held
@@ -156,7 +156,7 @@ def _mark(segment: Segment, phrases: np.ndarray, items: np.ndarray, ids: list[st
 def _search(folder: str, window: int, slop: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = parquet_parts(folder)
-        for segments in _stretches(batches):
+        for segments in _stretches(batches, HELD_BYTES if len(parts) > 1 else 0):
             for part in parts:
                 for phrases, items, ids in _phrases(folder, part, window):
                     for segment in segments:
