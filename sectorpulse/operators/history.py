@@ -73,6 +73,12 @@ def has_repeated_keys(rows: DataFrame, keys: list[str] = LOG_KEYS) -> bool:
     return repeated.limit(1).count() > 0
 
 
+def earliest_holders(rows: DataFrame, keys: list[str] = LOG_KEYS) -> DataFrame:
+    """The rows of each key's earliest batch, which are all that a log without a cap ever takes."""
+    first = F.min("batch_id").over(Window.partitionBy(*keys))
+    return rows.withColumn("_first", first).where(F.col("batch_id") == F.col("_first")).drop("_first")
+
+
 def append_batch(log: DataFrame, batch: DataFrame, order: list[Column], keys: list[str] = LOG_KEYS,
                  max_rows: int | None = MAX_LOG_ROWS) -> tuple[DataFrame, DataFrame]:
     """One append: the new capped log and the batch rows that were added.
@@ -109,8 +115,7 @@ def fold_batches(rows: DataFrame, order: list[Column], keys: list[str] = LOG_KEY
         added = batch_rows.select("batch_id", F.col("batch_rows").alias("added"))
         return cap_log(number_log(rows, order), max_rows), _stats(batch_rows, added, max_rows)
     if max_rows is None:
-        first = F.min("batch_id").over(Window.partitionBy(*keys))
-        kept = rows.withColumn("_first", first).where(F.col("batch_id") == F.col("_first")).drop("_first")
+        kept = earliest_holders(rows, keys)
         added = kept.groupBy("batch_id").agg(F.count("*").alias("added"))
         return number_log(kept, order), _stats(batch_rows, added, None)
     return _fold_stepwise(rows, order, keys, max_rows, batch_rows)

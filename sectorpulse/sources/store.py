@@ -32,9 +32,14 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return files.exists(folder) and any(not x.getPath().getName().startswith((".", "_")) for x in files.listStatus(folder))
 
 
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write a micro-batch's rows as the partition ``epoch`` of the table at ``path``, in place of an earlier attempt's."""
-    df.drop("epoch").write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+def write_epoch(df: DataFrame, path: str, epoch: int) -> DataFrame:
+    """Write a micro-batch's rows as the partition ``epoch`` of the table at ``path``, in place of an earlier attempt's.
+
+    Returns the written rows, so that further uses don't compute them again.
+    """
+    rows = df.drop("epoch")
+    rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    return df.sparkSession.read.schema(rows.schema).parquet(f"{path}/epoch={epoch}")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -54,9 +59,14 @@ def read_capped_log(spark: SparkSession, path: str, order, max_rows: int | None
 
 
 def overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Write ``df`` partitioned by ``trade_date``, replacing only the dates it holds."""
+    """Write ``df`` partitioned by ``trade_date``, replacing only the dates it holds.
+
+    A date's rows meet in one task, so each date gets one file; otherwise
+    every task would write a file of its own for every date.
+    """
+    tasks = df.sparkSession.sparkContext.defaultParallelism
     (
-        df.write.mode("overwrite")
+        df.repartition(tasks, "trade_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_date")
         .options(**options)

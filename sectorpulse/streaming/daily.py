@@ -142,14 +142,13 @@ class DailyRun:
             quotes = scan_quotes(lines, self.sectors).join(
                 F.broadcast(todo.select("file_name", "batch_id")), "file_name"
             )
-            summaries = self._summaries(quotes, todo).withColumn("epoch", F.lit(epoch)).cache()
-            write_epoch(summaries, self.path("run_summaries"), epoch)
+            summaries = write_epoch(self._summaries(quotes, todo), self.path("run_summaries"), epoch)
             overwrite_dates(summaries.select(*SUMMARY_COLUMNS), self.path("sector_summary"))
             self._update_turnover(quotes, todo, epoch)
-            momentum_rows = self._update_momentum(todo, epoch)
-            self._append_logs(summaries.drop("epoch"), momentum_rows, todo, epoch)
+            momentum_rows = self._update_momentum(todo, epoch).cache()
+            self._append_logs(summaries, momentum_rows, todo, epoch)
             write_epoch(todo, self.path("processed"), epoch)
-            summaries.unpersist()
+            momentum_rows.unpersist()
         write_epoch(spark.createDataFrame([(len(files),)], "files long"), self.path("commits"), epoch)
 
     def _summaries(self, quotes: DataFrame, todo: DataFrame) -> DataFrame:
@@ -197,12 +196,13 @@ class DailyRun:
         numbered = state.where("has_turnover").select("file_name", "quote_date", "sector", "turnover").join(
             snaps.select("file_name", "day_no"), "file_name"
         )
-        momentum = M.rolling_turnover(M.earliest_snapshot(numbered)).select(*M.MOMENTUM_COLUMNS)
+        momentum = M.rolling_turnover(M.earliest_snapshot(numbered)).select(*M.MOMENTUM_COLUMNS).cache()
         changed = momentum
         if self._exists("momentum"):
             dates = momentum.exceptAll(self.momentum().select(*M.MOMENTUM_COLUMNS)).select("trade_date").distinct()
             changed = momentum.join(dates, "trade_date", "left_semi")
         overwrite_dates(changed, self.path("momentum"))
+        momentum.unpersist()
         done = self.committed("processed")
         files = todo.select("file_name", "trade_date", "batch_id")
         every = files if done is None else files.unionByName(done.select(*files.columns))
@@ -229,7 +229,7 @@ class DailyRun:
         held = None if log is None else log.select(*H.LOG_KEYS).distinct()
         new = batch if held is None else batch.join(held, H.LOG_KEYS, "left_anti")
         if (0 if log is None else log.count()) + batch.count() <= self.max_rows:
-            return H.fold_batches(new, order, max_rows=None)[0].drop("position")
+            return H.earliest_holders(new)
         if not H.has_repeated_keys(batch):
             return new
         ids = [r[0] for r in batch.select("batch_id").distinct().orderBy("batch_id").collect()]
