@@ -34,19 +34,23 @@ def undated_lines(quote_rows: DataFrame) -> DataFrame:
     return dated_lines(quote_rows).where(F.col("trade_date").isNull()).drop("trade_date")
 
 
-def stock_history(quote_rows: DataFrame, sectors: DataFrame) -> DataFrame:
+def stock_history(quote_rows: DataFrame, sectors: DataFrame, together: str = "code") -> DataFrame:
     """One row per in-file date and code, from the file with the earliest name date that holds it.
 
     A stale copy under a later name thus changes nothing, and repeated lines
     count once; if lines of one code differ within that file, the lowest in
     column order wins.  A cell that isn't a number is null, never 0.  Lines
     without a code share one row a day.
+
+    The lines cross the network once, to meet by ``together``: ``code`` for
+    what follows a stock through its days, ``trade_date`` for what is kept by day.
     """
     lines = resolve_sector(dated_lines(quote_rows).where(F.col("trade_date").isNotNull()), sectors)
-    named = F.coalesce(name_date("file_name"), F.lit("9999-12-31").cast("date")).alias("name_date")
     cells = [number_or_null(c, strip_commas=True).alias(c) for c in NUMBERS]
-    first = F.min(F.struct(named, "file_name", "name", "sector", *cells)).alias("first")
-    return lines.groupBy("trade_date", "code").agg(first).select("trade_date", "code", "first.*").select(*HISTORY_COLUMNS)
+    met = lines.select("trade_date", "code", "file_name", "name", "sector", *cells).repartition(together)
+    named = F.coalesce(name_date("file_name"), F.lit("9999-12-31").cast("date")).alias("name_date")
+    first = F.min(F.struct(named, "file_name", "name", "sector", *NUMBERS)).alias("first")
+    return met.groupBy("trade_date", "code").agg(first).select("trade_date", "code", "first.*").select(*HISTORY_COLUMNS)
 
 
 def stock_momentum(history: DataFrame, snapshots: DataFrame) -> DataFrame:

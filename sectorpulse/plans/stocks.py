@@ -18,8 +18,8 @@ from ..sources.tables import Landing, kept_folder
 from .core import index_of, landing, quotes_of, turnover_momentum_of
 
 
-def stock_history_of(land: Landing) -> DataFrame:
-    return K.stock_history(land.quote_rows, land.sector_master)
+def stock_history_of(land: Landing, together: str = "code") -> DataFrame:
+    return K.stock_history(land.quote_rows, land.sector_master, together)
 
 
 def stock_momentum_of(land: Landing) -> DataFrame:
@@ -42,7 +42,7 @@ def stock_history(spark: SparkSession, root: str) -> DataFrame:
     base = kept_folder(spark, "stocks", root)
     replace_table(K.undated_lines(land.quote_rows), os.path.join(base, "undated_lines"))
     path = os.path.join(base, "stock_history")
-    replace_table(stock_history_of(land).hint("rebalance", "trade_date"), path, ["trade_date"])
+    replace_table(stock_history_of(land, "trade_date"), path, ["trade_date"])
     return read_current(spark, path).select(*K.HISTORY_COLUMNS)
 
 

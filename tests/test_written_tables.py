@@ -1,10 +1,23 @@
-"""How much the jobs write: one file per date.  All rows are made up for the test."""
+"""How much the jobs write and send: one file per date, and each stock line sent once.  All rows are made up for the test."""
 
 import glob
+import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from sectorpulse.operators import stocks
 from sectorpulse.sources.store import overwrite_dates
+from sectorpulse.sources.tables import QUOTE_ROWS_SCHEMA
+
+
+def exchanges(df):
+    return [x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+
+
+def quotes(spark, *names):
+    rows = [("eq-prices_20240104.csv", datetime(2024, 1, 4), "1", name, "20240104", "鉱業", "1", "1", "1", "1", "1") for name in names]
+    return spark.createDataFrame(rows, QUOTE_ROWS_SCHEMA)
 
 
 def test_each_date_gets_one_file(spark, tmp_path):
@@ -12,3 +25,11 @@ def test_each_date_gets_one_file(spark, tmp_path):
     overwrite_dates(rows, str(tmp_path / "table"))
     assert len(glob.glob(f"{tmp_path}/table/trade_date=*/*.parquet")) == 5
     assert spark.read.parquet(str(tmp_path / "table")).count() == 400
+
+
+def test_stock_lines_cross_the_network_once(spark):
+    sectors = spark.createDataFrame([(1, "鉱業", "鉱業")], "position int, alias string, sector string")
+    snapshots = spark.createDataFrame([("eq-prices_20240104.csv", 1, True)], "file_name string, day_no long, has_turnover boolean")
+    momentum = stocks.stock_momentum(stocks.stock_history(quotes(spark, "a", "a"), sectors), snapshots)
+    assert len([x for x in exchanges(momentum) if re.search(r"\((trade_date|code)#", x)]) == 1
+    assert momentum.count() == 1
