@@ -44,8 +44,15 @@ def sector_alias_resolution(quote_rows: DataFrame, sectors: DataFrame) -> DataFr
 
 
 def repeated_line_report(quote_rows: DataFrame) -> DataFrame:
-    """Stock files holding exact copies of a line, with the number of extra copies."""
-    copies = quote_rows.groupBy(*quote_rows.columns).agg(F.count("*").alias("_n"))
+    """Stock files holding exact copies of a line, with the number of extra copies.
+
+    Lines are compared by the SHA-256 of all their cells, so that only this
+    and the file name cross the network.  Each cell goes in with its length,
+    and a null differs from every text.
+    """
+    cells = [F.col(c).cast("string") for c in quote_rows.columns]
+    line = F.concat(*(F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in cells))
+    copies = quote_rows.groupBy("file_name", F.unhex(F.sha2(line, 256)).alias("_line")).agg(F.count("*").alias("_n"))
     per_file = copies.groupBy("file_name").agg(
         F.sum("_n").alias("lines"), F.count("*").alias("distinct_lines")
     )

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from sectorpulse.operators import stocks
+from sectorpulse.operators import quality, stocks
 from sectorpulse.sources.store import overwrite_dates
 from sectorpulse.sources.tables import QUOTE_ROWS_SCHEMA
 
@@ -33,3 +33,9 @@ def test_stock_lines_cross_the_network_once(spark):
     momentum = stocks.stock_momentum(stocks.stock_history(quotes(spark, "a", "a"), sectors), snapshots)
     assert len([x for x in exchanges(momentum) if re.search(r"\((trade_date|code)#", x)]) == 1
     assert momentum.count() == 1
+
+
+def test_repeated_lines_are_found_without_sending_them_whole(spark):
+    report = quality.repeated_line_report(quotes(spark, "a", "a", None, "-", "", "1:a"))
+    assert not any("market_cap" in x for x in exchanges(report))
+    assert [tuple(r) for r in report.select("lines", "distinct_lines", "extra").collect()] == [(6, 5, 1)]
