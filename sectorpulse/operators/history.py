@@ -79,6 +79,46 @@ def earliest_holders(rows: DataFrame, keys: list[str] = LOG_KEYS) -> DataFrame:
     return rows.withColumn("_first", first).where(F.col("batch_id") == F.col("_first")).drop("_first")
 
 
+def admitted_rows(rows: DataFrame, order: list[Column], keys: list[str] = LOG_KEYS,
+                  max_rows: int = MAX_LOG_ROWS, log: DataFrame | None = None) -> DataFrame:
+    """The rows that a capped log takes when the batches in ``rows`` are appended in ``batch_id`` order.
+
+    ``log`` is what it holds before, from earlier batches.  A row is refused
+    if the log still holds its key then, so only keys of several batches are
+    in doubt.  How far down an earlier row has moved is known within bounds:
+    at least by the rows surely added since, at most by those in doubt too.
+    Mostly the bounds settle every row at once.  If not, they are drawn again
+    from what is settled, which settles at least the earliest batch in doubt.
+    """
+    first = F.min("batch_id").over(Window.partitionBy(*keys))
+    unkeyed = F.array_contains(F.array(*(F.col(k).isNull() for k in keys)), True)
+    every = rows.withColumn("_held", F.lit(False))
+    if log is not None:
+        every = every.unionByName(log.select(*rows.columns).withColumn("_held", F.lit(True)))
+    number = F.row_number().over(Window.partitionBy("batch_id").orderBy(*order))
+    taken = F.when(F.col("_held") | unkeyed | (F.col("batch_id") == first), F.lit(True))
+    every = every.select("*", number.alias("_number"), taken.alias("_taken"))
+
+    above = Window.partitionBy("batch_id").orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
+    older = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
+    sure, possible = F.coalesce("_taken", F.lit(False)), F.coalesce("_taken", F.lit(True))
+    while True:
+        sizes = every.groupBy("batch_id").agg(F.count_if(sure).alias("_sure"), F.count_if(possible).alias("_possible"))
+        before = [F.coalesce(F.sum(c).over(older), F.lit(0)).alias(f"{c}_before") for c in ("_sure", "_possible")]
+        placed = every.join(sizes.select("*", *before), "batch_id")
+        # The rows of the log below a row when its batch has been added; what is added later moves it down.
+        below_sure = F.col("_sure_before") + F.col("_sure") - F.count_if(sure).over(above) - 1
+        below_possible = F.col("_possible_before") + F.col("_possible") - F.count_if(possible).over(above) - 1
+        placed = placed.select("*", below_sure.alias("_below_sure"), below_possible.alias("_below_possible"))
+        lowest = F.col("_possible_before") - F.max(F.when(sure, F.col("_below_possible"))).over(earlier)
+        highest = F.col("_sure_before") - F.max(F.when(possible, F.col("_below_sure"))).over(earlier)
+        settled = F.when(lowest <= max_rows, F.lit(False)).when(F.coalesce(highest > max_rows, F.lit(True)), F.lit(True))
+        every = placed.select(*rows.columns, "_held", "_number", F.coalesce("_taken", settled).alias("_taken")).checkpoint()
+        if every.where("_taken IS NULL").isEmpty():
+            return every.where("_taken AND NOT _held").select(*rows.columns)
+
+
 def append_batch(log: DataFrame, batch: DataFrame, order: list[Column], keys: list[str] = LOG_KEYS,
                  max_rows: int | None = MAX_LOG_ROWS) -> tuple[DataFrame, DataFrame]:
     """One append: the new capped log and the batch rows that were added.
@@ -104,9 +144,7 @@ def fold_batches(rows: DataFrame, order: list[Column], keys: list[str] = LOG_KEY
       and the date in the key, no key can repeat, so the check is skipped.
     * Repeated keys, no cap: the earliest batch holding a key wins.
     * Repeated keys with a cap: whether a key is still held depends on
-      what the cap has dropped, so the batches are appended one by one,
-      each step on a log of at most ``max_rows`` rows, with the lineage
-      cut by a checkpoint after every step.
+      what the cap has dropped, see :func:`admitted_rows`.
     """
     batch_rows = rows.groupBy("batch_id").agg(
         F.min("trade_date").alias("trade_date"), F.count("*").alias("batch_rows")
@@ -118,7 +156,9 @@ def fold_batches(rows: DataFrame, order: list[Column], keys: list[str] = LOG_KEY
         kept = earliest_holders(rows, keys)
         added = kept.groupBy("batch_id").agg(F.count("*").alias("added"))
         return number_log(kept, order), _stats(batch_rows, added, None)
-    return _fold_stepwise(rows, order, keys, max_rows, batch_rows)
+    kept = admitted_rows(rows, order, keys, max_rows)
+    added = kept.groupBy("batch_id").agg(F.count("*").alias("added"))
+    return cap_log(number_log(kept, order), max_rows), _stats(batch_rows, added, max_rows)
 
 
 def _stats(batch_rows: DataFrame, added: DataFrame, max_rows: int | None) -> DataFrame:
@@ -131,25 +171,6 @@ def _stats(batch_rows: DataFrame, added: DataFrame, max_rows: int | None) -> Dat
     )
 
 
-def _fold_stepwise(rows, order, keys, max_rows, batch_rows):
-    spark = rows.sparkSession
-    ids = [r[0] for r in rows.select("batch_id").distinct().orderBy("batch_id").collect()]
-    log = None
-    stats = []
-    for b in ids:
-        batch = rows.where(F.col("batch_id") == b)
-        if log is None:
-            log = cap_log(number_log(batch, order), max_rows)
-            added_n = batch.count()
-        else:
-            log, added = append_batch(log, batch, order, keys, max_rows)
-            added_n = added.count()
-        log = log.checkpoint()
-        stats.append((b, added_n, log.count()))
-    counts = spark.createDataFrame(stats, "batch_id long, added long, held long")
-    return log, batch_rows.join(counts, "batch_id").select("batch_id", "trade_date", "batch_rows", "added", "held")
-
-
 def correct_returns(log: DataFrame, summary: DataFrame) -> DataFrame:
     """The log with each row's return and rank as in ``summary``, and whether either changed (``corrected``).
 

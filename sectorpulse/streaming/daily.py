@@ -25,8 +25,11 @@ checkpoint makes a restart resume with the files it has not yet seen.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.cells import is_partial, name_date
@@ -43,6 +46,14 @@ SUMMARY_COLUMNS = [
 ]
 
 
+def at_once(*jobs: Callable[[], None]) -> None:
+    """Run jobs that don't need each other's results side by side, and wait for all of them."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(job)) for job in jobs]
+    for job in running:
+        job.result()
+
+
 class DailyRun:
     """State folders and the per-micro-batch logic of the incremental daily run."""
 
@@ -142,15 +153,27 @@ class DailyRun:
             quotes = scan_quotes(lines, self.sectors).join(
                 F.broadcast(todo.select("file_name", "batch_id")), "file_name"
             )
-            summaries = write_epoch(self._summaries(quotes, todo), self.path("run_summaries"), epoch)
-            overwrite_dates(summaries.select(*SUMMARY_COLUMNS), self.path("sector_summary"))
-            self._update_turnover(quotes, todo, epoch)
-            momentum_rows = self._update_momentum(todo, epoch).cache()
-            self._append_logs(summaries, momentum_rows, todo, epoch)
+            at_once(lambda: self._run_summaries(quotes, todo, epoch), lambda: self._run_momentum(quotes, todo, epoch))
             write_epoch(todo, self.path("processed"), epoch)
-            momentum_rows.unpersist()
         write_epoch(spark.createDataFrame([(len(files),)], "files long"), self.path("commits"), epoch)
 
+    def _run_summaries(self, quotes: DataFrame, todo: DataFrame, epoch: int) -> None:
+        summaries = write_epoch(self._summaries(quotes, todo), self.path("run_summaries"), epoch)
+        at_once(
+            lambda: overwrite_dates(summaries.select(*SUMMARY_COLUMNS), self.path("sector_summary")),
+            lambda: self._append_log("sector_log", self.sector_log(), summaries, H.sector_log_order(), epoch),
+        )
+
+    def _run_momentum(self, quotes: DataFrame, todo: DataFrame, epoch: int) -> None:
+        self._update_turnover(quotes, todo, epoch)
+        state = self.turnover_state(include_epoch=epoch)
+
+        def log_reported() -> None:
+            reported = write_epoch(self._reported_momentum(state, todo), self.path("run_momentum"), epoch)
+            self._append_log("momentum_log", self.momentum_log(), reported, H.momentum_log_order(), epoch)
+
+        at_once(lambda: self._update_momentum(state), log_reported)
+
     def _summaries(self, quotes: DataFrame, todo: DataFrame) -> DataFrame:
         """Each new file's sector summary, with index lines landed no later than the file."""
         index = self.spark.read.schema(INDEX_ROWS_SCHEMA).parquet(self.path("index_lines")) if self._exists(
@@ -183,14 +206,12 @@ class DailyRun:
             epochs = extra if epochs is None else epochs.unionByName(extra)
         return rows.join(epochs.distinct(), "epoch", "left_semi")
 
-    def _update_momentum(self, todo: DataFrame, epoch: int) -> DataFrame:
+    def _update_momentum(self, state: DataFrame) -> None:
         """Recompute momentum from the stored state and overwrite every date whose values changed.
 
         A late file can take over a date from a later stale copy, which changes
-        the windows after either.  Returns what a daily run would have reported
-        right after each new file, for the log.
+        the windows after either.
         """
-        state = self.turnover_state(include_epoch=epoch)
         snaps = state.select("file_name", F.col("trade_date").alias("name_date"), "has_turnover").distinct()
         snaps = snaps.withColumn("day_no", F.dense_rank().over(Window.orderBy("name_date")).cast("long"))
         numbered = state.where("has_turnover").select("file_name", "quote_date", "sector", "turnover").join(
@@ -203,45 +224,17 @@ class DailyRun:
             changed = momentum.join(dates, "trade_date", "left_semi")
         overwrite_dates(changed, self.path("momentum"))
         momentum.unpersist()
+
+    def _reported_momentum(self, state: DataFrame, todo: DataFrame) -> DataFrame:
+        """What a daily run would have reported right after each new file."""
         done = self.committed("processed")
         files = todo.select("file_name", "trade_date", "batch_id")
         every = files if done is None else files.unionByName(done.select(*files.columns))
         seen = M.seen_in_order(every).join(F.broadcast(files.select(F.col("batch_id").alias("as_of"))), "as_of", "left_semi")
         sums = state.where("has_turnover").select("file_name", "quote_date", "sector", "turnover")
-        return M.reported_momentum(sums.join(seen, "file_name")).withColumnRenamed("as_of", "batch_id")
-
-    def _append_logs(self, summaries: DataFrame, momentum_rows: DataFrame, todo: DataFrame, epoch: int) -> None:
-        for name, batch, order in (
-            ("sector_log", summaries, H.sector_log_order()),
-            ("momentum_log", momentum_rows.select("batch_id", *M.MOMENTUM_COLUMNS), H.momentum_log_order()),
-        ):
-            current = self.sector_log() if name == "sector_log" else self.momentum_log()
-            added = self._added_rows(current, batch, order)
-            write_epoch(added, self.path(name), epoch)
-
-    def _added_rows(self, log: DataFrame | None, batch: DataFrame, order) -> DataFrame:
-        """Rows of this micro-batch's batches that survive the key test, in batch order.
-
-        While the log has room for all of them, it forgets no key, so the
-        earliest batch with a key wins and all are tested at once.  Otherwise
-        batches that repeat a key are appended one by one.
-        """
-        held = None if log is None else log.select(*H.LOG_KEYS).distinct()
-        new = batch if held is None else batch.join(held, H.LOG_KEYS, "left_anti")
-        if (0 if log is None else log.count()) + batch.count() <= self.max_rows:
-            return H.earliest_holders(new)
-        if not H.has_repeated_keys(batch):
-            return new
-        ids = [r[0] for r in batch.select("batch_id").distinct().orderBy("batch_id").collect()]
-        added_all = None
-        for b in ids:
-            part = batch.where(F.col("batch_id") == b)
-            if log is None:
-                log = H.cap_log(H.number_log(part, order), self.max_rows)
-                added = part
-            else:
-                log, added = H.append_batch(log, part, order, H.LOG_KEYS, self.max_rows)
-            log = log.checkpoint()
-            added = added.checkpoint()
-            added_all = added if added_all is None else added_all.unionByName(added)
-        return added_all
+        reported = M.reported_momentum(sums.join(seen, "file_name"))
+        return reported.select(F.col("as_of").alias("batch_id"), *M.MOMENTUM_COLUMNS)
+
+    def _append_log(self, name: str, log: DataFrame | None, batches: DataFrame, order: list[Column], epoch: int) -> None:
+        """Store the rows that the log takes of this micro-batch's batches."""
+        write_epoch(H.admitted_rows(batches, order, max_rows=self.max_rows, log=log), self.path(name), epoch)
