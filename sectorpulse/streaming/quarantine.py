@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cells import is_partial
+from ..operators.dims import bounded_broadcast
 from ..operators.quality import quarantine_lines
 from ..sources.store import has_data, write_epoch
 from ..sources.tables import QUOTE_ROWS_SCHEMA
@@ -53,7 +54,7 @@ class QuarantineStream:
         if seen is not None:
             files = files.join(seen.select("file_name"), "file_name", "left_anti")
         files = files.cache()
-        fresh = lines.join(files, "file_name", "left_semi")
+        fresh = lines.join(bounded_broadcast(files), "file_name", "left_semi")
         write_epoch(quarantine_lines(fresh, self.sectors), self.path("lines"), epoch)
         write_epoch(files, self.path("checked"), epoch)
         files.unpersist()

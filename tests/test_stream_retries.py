@@ -36,3 +36,21 @@ def test_quarantine_batch_runs_twice(spark, lines, monkeypatch):
     kept.process_batch(lines, 1)
     assert [r.code for r in once] == ["2"]
     assert kept.quarantined().count() == 1
+
+
+def test_checked_lines_do_not_cross_the_network(spark, lines, monkeypatch):
+    sectors = spark.createDataFrame([(1, "鉱業", "鉱業")], "position int, alias string, sector string")
+    kept, write, plans = quarantine.QuarantineStream(spark, run_folder(spark, "plan"), sectors), quarantine.write_epoch, {}
+
+    def noted(df, path, epoch):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, epoch)
+
+    monkeypatch.setattr(quarantine, "write_epoch", noted)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the lines were many
+    try:
+        kept.process_batch(lines, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in plans["lines"] and "SortMergeJoin" not in plans["lines"]
