@@ -9,13 +9,14 @@ most five rows per date and sector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cells import INDEX_SECTOR, cap_band, round_half_even
 from .dims import resolve_sector
 
 TOTAL_BAND = "all"
+BAND_KEYS = ["trade_date", "sector", "cap_band"]
 
 
 def summary_input(quotes: DataFrame) -> DataFrame:
@@ -33,15 +34,29 @@ def cap_band_breadth(quotes: DataFrame) -> DataFrame:
     * turnover sums ``turnover_plain`` and truncates to an integer.
     """
     rows = summary_input(quotes).withColumn("cap_band", cap_band("market_cap"))
+    return _breadth(rows.groupBy(*BAND_KEYS).agg(*band_sums()))
+
+
+def band_sums() -> list[Column]:
+    """What a band's row is made of, as aggregates over its lines; sums of these sums serve as well."""
     both = F.col("change_pct").isNotNull() & F.col("market_cap").isNotNull()
-    agg = rows.groupBy("trade_date", "sector", "cap_band").agg(
+    return [
         F.count_if(F.col("price_change") > 0).alias("advancers"),
         F.count_if(~(F.col("price_change") > 0)).alias("decliners"),
         F.sum(F.when(both, F.col("change_pct") * F.col("market_cap"))).alias("_weighted"),
         F.sum("market_cap").alias("_cap"),
         F.sum("turnover_plain").alias("_turnover"),
-    )
-    return agg.select(
+    ]
+
+
+def breadth_of_sums(sums: DataFrame) -> DataFrame:
+    """:func:`cap_band_breadth` from lines that were summed by more than date, sector and band before."""
+    names = ("advancers", "decliners", "_weighted", "_cap", "_turnover")
+    return _breadth(summary_input(sums).groupBy(*BAND_KEYS).agg(*(F.sum(c).alias(c) for c in names)))
+
+
+def _breadth(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "trade_date",
         "sector",
         "cap_band",
@@ -125,7 +140,11 @@ def sector_summary(quotes: DataFrame, index: DataFrame) -> DataFrame:
     sector's ``all`` row) and aggregated again, the small index lookup is
     joined, and two windows rank.  No branch of the plan re-reads the lines.
     """
-    bands = cap_band_breadth(quotes)
+    return summary_of_bands(cap_band_breadth(quotes), index)
+
+
+def summary_of_bands(bands: DataFrame, index: DataFrame) -> DataFrame:
+    """:func:`sector_summary` from the rows of :func:`cap_band_breadth`."""
     copies = bands.withColumn("_into", F.explode(F.array(F.col("cap_band"), F.lit(TOTAL_BAND))))
     rows = copies.groupBy("trade_date", "sector", F.col("_into").alias("cap_band")).agg(
         F.sum("advancers").alias("advancers"),

@@ -4,16 +4,18 @@ Stock and index snapshot lines land as files in two folders.  Index lines
 are streamed into a stored index table (a file sink, exactly once).  Stock
 lines are streamed through ``foreachBatch``; each micro-batch:
 
-1. picks the newly landed complete stock files named for trading days,
+1. sums its lines by file, in-file date, sector and cap band, which is all
+   that the next steps need of them, so the lines are read once;
+2. picks the newly landed complete stock files named for trading days,
    skipping any file name processed before, in landing order;
-2. computes each file's sector summary with the index lines that had
+3. computes each file's sector summary with the index lines that had
    landed no later than that file (a later index file is not used);
-3. appends each file's per-date turnover sums to the stored turnover state
+4. appends each file's per-date turnover sums to the stored turnover state
    and recomputes momentum for the snapshots a new file can change;
    the log gets each file's momentum as it was when the file came;
-4. appends each file's rows to the sector and momentum logs (first write
+5. appends each file's rows to the sector and momentum logs (first write
    wins per date and sector, capped);
-5. records the micro-batch as committed.
+6. records the micro-batch as committed.
 
 Every appended row carries the micro-batch ``epoch``.  Readers only see
 epochs recorded in the commit table, so a micro-batch that failed half way
@@ -32,7 +34,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.cells import is_partial, name_date
+from ..functions.cells import cap_band, is_partial, name_date
 from ..operators import history as H
 from ..operators import momentum as M
 from ..operators import summary as S
@@ -54,6 +56,14 @@ def at_once(*jobs: Callable[[], None]) -> None:
         job.result()
 
 
+def line_sums(quotes: DataFrame) -> DataFrame:
+    """Typed lines summed per file, in-file date, sector and cap band, for both the summaries and momentum."""
+    sums = quotes.withColumn("cap_band", cap_band("market_cap")).groupBy("file_name", "quote_date", "sector", "cap_band").agg(
+        F.min("landed_at").alias("landed_at"), F.sum("turnover").alias("turnover"), *S.band_sums()
+    )
+    return sums.withColumn("trade_date", name_date("file_name"))
+
+
 class DailyRun:
     """State folders and the per-micro-batch logic of the incremental daily run."""
 
@@ -129,52 +139,46 @@ class DailyRun:
 
     # -- one micro-batch -----------------------------------------------------------
 
-    def new_files(self, lines: DataFrame) -> list[tuple[str, object]]:
-        """Complete, trading-day, never-processed stock files of this batch, in landing order."""
-        files = lines.where(~is_partial("file_name")).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    def new_files(self, sums: DataFrame) -> DataFrame:
+        """Complete, trading-day, never-processed stock files of this batch, numbered on in landing order."""
+        files = sums.where(~is_partial("file_name")).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
         files = day_kind(name_date("file_name"), self.holidays, files).where(F.col("day_kind") == "trading")
-        done = self.committed("processed")
+        done, last = self.committed("processed"), 0
         if done is not None:
             files = files.join(done.select("file_name"), "file_name", "left_anti")
-        return [(r["file_name"], r["landed_at"]) for r in files.orderBy("landed_at", "file_name").collect()]
+            last = done.agg(F.max("batch_id")).first()[0] or 0
+        place = F.row_number().over(Window.orderBy("landed_at", "file_name"))
+        return files.select("file_name", "landed_at", (place + last).cast("long").alias("batch_id"), name_date("file_name").alias("trade_date"))
 
     def process_batch(self, lines: DataFrame, epoch: int) -> None:
         if epoch in self.committed_epochs():
             return
-        spark = self.spark
-        files = self.new_files(lines)
+        sums = write_epoch(line_sums(scan_quotes(lines, self.sectors, keep_landing=True)), self.path("line_sums"), epoch)
+        todo = write_epoch(self.new_files(sums), self.path("processed"), epoch)
+        files = todo.count()
         if files:
-            last = self.committed("processed")
-            start = 0 if last is None else (last.agg(F.max("batch_id")).first()[0] or 0)
-            todo = spark.createDataFrame(
-                [(name, landed, start + i + 1) for i, (name, landed) in enumerate(files)],
-                "file_name string, landed_at timestamp, batch_id long",
-            ).withColumn("trade_date", name_date("file_name"))
-            quotes = scan_quotes(lines, self.sectors).join(
-                F.broadcast(todo.select("file_name", "batch_id")), "file_name"
-            )
-            at_once(lambda: self._run_summaries(quotes, todo, epoch), lambda: self._run_momentum(quotes, todo, epoch))
-            write_epoch(todo, self.path("processed"), epoch)
-        write_epoch(spark.createDataFrame([(len(files),)], "files long"), self.path("commits"), epoch)
-
-    def _run_summaries(self, quotes: DataFrame, todo: DataFrame, epoch: int) -> None:
-        summaries = write_epoch(self._summaries(quotes, todo), self.path("run_summaries"), epoch)
+            new = sums.join(F.broadcast(todo.select("file_name")), "file_name", "left_semi")
+            at_once(lambda: self._run_summaries(new, todo, epoch), lambda: self._run_momentum(new, todo, epoch))
+        write_epoch(self.spark.range(1, numPartitions=1).select(F.lit(files).cast("long").alias("files")), self.path("commits"), epoch)
+
+    def _run_summaries(self, sums: DataFrame, todo: DataFrame, epoch: int) -> None:
+        summaries = write_epoch(self._summaries(sums, todo), self.path("run_summaries"), epoch)
         at_once(
             lambda: overwrite_dates(summaries.select(*SUMMARY_COLUMNS), self.path("sector_summary")),
-            lambda: self._append_log("sector_log", self.sector_log(), summaries, H.sector_log_order(), epoch),
+            lambda: self._append_log("sector_log", self.sector_log, summaries, H.sector_log_order(), epoch),
         )
 
-    def _run_momentum(self, quotes: DataFrame, todo: DataFrame, epoch: int) -> None:
-        self._update_turnover(quotes, todo, epoch)
+    def _run_momentum(self, sums: DataFrame, todo: DataFrame, epoch: int) -> None:
+        self._update_turnover(sums, todo, epoch)
         state = self.turnover_state(include_epoch=epoch)
 
         def log_reported() -> None:
             reported = write_epoch(self._reported_momentum(state, todo), self.path("run_momentum"), epoch)
-            self._append_log("momentum_log", self.momentum_log(), reported, H.momentum_log_order(), epoch)
+            self._append_log("momentum_log", self.momentum_log, reported, H.momentum_log_order(), epoch)
 
-        at_once(lambda: self._update_momentum(state), log_reported)
+        at_once(lambda: self._update_momentum(state, epoch), log_reported)
 
-    def _summaries(self, quotes: DataFrame, todo: DataFrame) -> DataFrame:
+    def _summaries(self, sums: DataFrame, todo: DataFrame) -> DataFrame:
         """Each new file's sector summary, with index lines landed no later than the file."""
         index = self.spark.read.schema(INDEX_ROWS_SCHEMA).parquet(self.path("index_lines")) if self._exists(
             "index_lines"
@@ -184,29 +188,29 @@ class DailyRun:
         visible = typed.join(F.broadcast(landed), typed["trade_date"] == landed["_d"]).where(
             F.col("landed_at") <= F.col("_stock_landed")
         ).drop("_d", "_stock_landed", "landed_at")
-        summary = S.sector_summary(quotes.drop("batch_id"), visible)
+        summary = S.summary_of_bands(S.breadth_of_sums(sums), visible)
         return summary.join(F.broadcast(todo.select("trade_date", "batch_id")), "trade_date")
 
-    def _update_turnover(self, quotes: DataFrame, todo: DataFrame, epoch: int) -> None:
+    def _update_turnover(self, sums: DataFrame, todo: DataFrame, epoch: int) -> None:
         """Append each new file's turnover sums per in-file date and sector to the state table."""
         has_turnover = (
             self.manifest.where(F.col("feed") == "stock")
             .groupBy("file_name")
             .agg(F.bool_or(F.col("header").contains(M.TURNOVER_MARK)).alias("has_turnover"))
         )
-        sums = M.file_turnover(quotes).join(F.broadcast(todo.select("file_name", "trade_date")), "file_name")
-        sums = sums.join(has_turnover, "file_name", "left").fillna(True, ["has_turnover"])
-        write_epoch(sums, self.path("file_turnover"), epoch)
+        turnover = M.file_turnover(sums).join(F.broadcast(todo.select("file_name", "trade_date")), "file_name")
+        turnover = turnover.join(has_turnover, "file_name", "left").fillna(True, ["has_turnover"])
+        write_epoch(turnover, self.path("file_turnover"), epoch)
 
     def turnover_state(self, include_epoch: int | None = None) -> DataFrame:
         rows = self.spark.read.parquet(self.path("file_turnover"))
         epochs = self.spark.read.parquet(self.path("commits")).select("epoch") if self._exists("commits") else None
         if include_epoch is not None:
-            extra = self.spark.createDataFrame([(include_epoch,)], "epoch long")
+            extra = self.spark.range(include_epoch, include_epoch + 1, numPartitions=1).toDF("epoch")
             epochs = extra if epochs is None else epochs.unionByName(extra)
         return rows.join(epochs.distinct(), "epoch", "left_semi")
 
-    def _update_momentum(self, state: DataFrame) -> None:
+    def _update_momentum(self, state: DataFrame, epoch: int) -> None:
         """Recompute momentum from the stored state and overwrite every date whose values changed.
 
         A late file can take over a date from a later stale copy, which changes
@@ -217,13 +221,13 @@ class DailyRun:
         numbered = state.where("has_turnover").select("file_name", "quote_date", "sector", "turnover").join(
             snaps.select("file_name", "day_no"), "file_name"
         )
-        momentum = M.rolling_turnover(M.earliest_snapshot(numbered)).select(*M.MOMENTUM_COLUMNS).cache()
+        current = M.rolling_turnover(M.earliest_snapshot(numbered)).select(*M.MOMENTUM_COLUMNS)
+        momentum = write_epoch(current, self.path("momentum_runs"), epoch)
         changed = momentum
         if self._exists("momentum"):
             dates = momentum.exceptAll(self.momentum().select(*M.MOMENTUM_COLUMNS)).select("trade_date").distinct()
             changed = momentum.join(dates, "trade_date", "left_semi")
         overwrite_dates(changed, self.path("momentum"))
-        momentum.unpersist()
 
     def _reported_momentum(self, state: DataFrame, todo: DataFrame) -> DataFrame:
         """What a daily run would have reported right after each new file."""
@@ -235,6 +239,10 @@ class DailyRun:
         reported = M.reported_momentum(sums.join(seen, "file_name"))
         return reported.select(F.col("as_of").alias("batch_id"), *M.MOMENTUM_COLUMNS)
 
-    def _append_log(self, name: str, log: DataFrame | None, batches: DataFrame, order: list[Column], epoch: int) -> None:
-        """Store the rows that the log takes of this micro-batch's batches."""
-        write_epoch(H.admitted_rows(batches, order, max_rows=self.max_rows, log=log), self.path(name), epoch)
+    def _append_log(self, name: str, held: Callable[[], DataFrame | None], batches: DataFrame, order: list[Column], epoch: int) -> None:
+        """Store the rows that the log takes of this micro-batch's batches: all, unless a key came before."""
+        keys = ["batch_id", *H.LOG_KEYS]
+        before, every = self.committed(name), batches.select(*keys)
+        every = every if before is None else every.unionByName(before.select(*keys))
+        taken = H.admitted_rows(batches, order, max_rows=self.max_rows, log=held()) if H.has_repeated_keys(every) else batches
+        write_epoch(taken, self.path(name), epoch)

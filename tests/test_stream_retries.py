@@ -4,8 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from sectorpulse.sources.tables import QUOTE_ROWS_SCHEMA, run_folder
-from sectorpulse.streaming import quarantine
+from sectorpulse.sources.tables import HOLIDAYS_SCHEMA, LANDED_FILES_SCHEMA, QUOTE_ROWS_SCHEMA, run_folder
+from sectorpulse.streaming import daily, quarantine
 
 
 @pytest.fixture
@@ -54,3 +54,25 @@ def test_checked_lines_do_not_cross_the_network(spark, lines, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     assert "BroadcastHashJoin" in plans["lines"] and "SortMergeJoin" not in plans["lines"]
+
+
+def test_daily_batch_reads_its_lines_once(spark, lines, tmp_path, monkeypatch):
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    lines.write.parquet(str(tmp_path / "landed_lines"))
+    sectors = spark.createDataFrame([(1, "鉱業", "鉱業")], "position int, alias string, sector string")
+    manifest = spark.createDataFrame([("eq-prices_20240104.csv", "stock", datetime(2024, 1, 4), "cp932", "売買代金")], LANDED_FILES_SCHEMA)
+    run = daily.DailyRun(spark, run_folder(spark, "daily"), sectors, spark.createDataFrame([], HOLIDAYS_SCHEMA), manifest)
+    write, readers = daily.write_epoch, []
+
+    def noted(df, path, epoch):
+        if any("landed_lines" in file for file in df.inputFiles()):
+            readers.append(path.rsplit("/", 1)[-1])
+        return write(df, path, epoch)
+
+    monkeypatch.setattr(daily, "write_epoch", noted)
+    run.process_batch(spark.read.parquet(str(tmp_path / "landed_lines")), 0)
+    assert len(readers) == 1
+    total = run.run_summaries().where("cap_band = 'all'").first()
+    assert (total.advancers, total.decliners, total.turnover) == (1, 1, 2)
+    assert [r.turnover for r in run.momentum().collect()] == [2.0]
+    assert run.sector_log().count() == 2 and run.momentum_log().count() == 1
