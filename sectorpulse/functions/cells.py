@@ -43,7 +43,7 @@ def number_or_null(col: Column | str, strip_commas: bool = False) -> Column:
     """The cell as a double, or null when it is not a plain number."""
     c = _c(col)
     if strip_commas:
-        c = F.regexp_replace(c, ",", "")
+        c = F.replace(c, F.lit(","), F.lit(""))
     return F.when(is_plain_number(c), c.cast("double"))
 
 
