@@ -117,10 +117,17 @@ def rolling_turnover(
     the ``n`` newest rows of it.  Ratios come from the unrounded means,
     rounded half to even to 3 places, and are null when the divisor is 0.
     """
-    keys = (partition or []) + [series]
+    return _moving_means(_with_recent(daily, (partition or []) + [series], lookback))
+
+
+def _with_recent(daily: DataFrame, keys: list[str], lookback: int = LOOKBACK) -> DataFrame:
+    """Each row with the ``day_no`` and turnover of its series' rows in the lookback."""
     w = Window.partitionBy(*keys).orderBy("day_no").rangeBetween(-(lookback - 1), 0)
-    recent = F.sort_array(F.collect_list(F.struct("day_no", "turnover")).over(w), asc=False)
-    out = daily.withColumn("_recent", recent)
+    return daily.withColumn("_recent", F.collect_list(F.struct("day_no", "turnover")).over(w))
+
+
+def _moving_means(rows: DataFrame) -> DataFrame:
+    out = rows.withColumn("_recent", F.sort_array("_recent", asc=False))
     for n in WINDOWS:
         out = out.withColumn(f"ma_{n}", _mean_of_newest(F.col("_recent"), n))
     out = out.withColumn("ratio_5_20", round_half_even(F.try_divide(F.col("ma_5"), F.col("ma_20"))))
@@ -154,10 +161,9 @@ def momentum_runs(numbered: DataFrame, runs: DataFrame) -> DataFrame:
 def reported_momentum(seen: DataFrame) -> DataFrame:
     """Each run's momentum output, from the file sums that it sees (``as_of`` names the run)."""
     daily = earliest_snapshot(seen, extra_keys=["as_of"])
-    rolled = rolling_turnover(daily, partition=["as_of"])
     newest = F.max("trade_date").over(Window.partitionBy("as_of"))
-    latest = rolled.withColumn("_newest", newest).where(F.col("trade_date") == F.col("_newest"))
-    return latest.select("as_of", *MOMENTUM_COLUMNS)
+    rows = _with_recent(daily.withColumn("_newest", newest), ["as_of", "sector"])
+    return _moving_means(rows.where(F.col("trade_date") == F.col("_newest"))).select("as_of", *MOMENTUM_COLUMNS)
 
 
 def seen_in_order(files: DataFrame) -> DataFrame:
