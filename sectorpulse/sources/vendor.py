@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.cells import is_partial
 from ..operators.dims import bounded_broadcast
 from ..operators.momentum import TURNOVER_MARK
+from .store import stored
 from .summaries import BOM, CSV_TEXT_OPTIONS, LEGACY_ENCODING, is_utf8
 
 STOCK_HEADERS = {
@@ -50,8 +51,10 @@ def _cells(spark: SparkSession, layouts: DataFrame, columns: dict[str, Column])
     """Every line of the files, with the cell that each column's place in the header points to.
 
     ``columns`` gives that place, from 0, or null where a header lacks the column.
-    An empty cell is null.
+    An empty cell is null.  The layouts are stored first: they come from the files' whole
+    content, which each of their uses would read again.
     """
+    layouts = stored(layouts, "file_layouts")
     width = layouts.agg(F.max(F.size("names"))).first()[0] or 1
     schema = ", ".join(f"c{k} string" for k in range(width))
     places = bounded_broadcast(layouts.select(F.col("file_name").alias("_file"), "landed_at", *(at.cast("int").alias(c) for c, at in columns.items())))

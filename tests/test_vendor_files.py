@@ -42,3 +42,9 @@ def test_index_lines_keep_their_order(spark, folder):
         ("sector-index_20240104.csv", 3, "化学", None, "-"),
         ("sector-index_20240105.csv", 1, "化学", "20240105", "1.5"),
     ]
+
+
+@pytest.mark.parametrize("read", [vendor.read_stock_files, vendor.read_index_files])
+def test_whole_files_are_read_for_their_layout_only_once(spark, folder, read):
+    plan = read(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "csv" in plan.lower() and "binaryFile" not in plan
