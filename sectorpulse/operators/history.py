@@ -69,8 +69,8 @@ def cap_log(log: DataFrame, max_rows: int | None = MAX_LOG_ROWS) -> DataFrame:
 
 def has_repeated_keys(rows: DataFrame, keys: list[str] = LOG_KEYS) -> bool:
     """True when some key occurs in more than one batch."""
-    repeated = rows.groupBy(*keys).agg(F.countDistinct("batch_id").alias("_batches")).where("_batches > 1")
-    return repeated.limit(1).count() > 0
+    batches = rows.groupBy(*keys).agg(F.min("batch_id").alias("_first"), F.max("batch_id").alias("_last"))
+    return not batches.where("_first < _last").isEmpty()
 
 
 def earliest_holders(rows: DataFrame, keys: list[str] = LOG_KEYS) -> DataFrame:

@@ -117,16 +117,12 @@ def rolling_turnover(
     the ``n`` newest rows of it.  Ratios come from the unrounded means,
     rounded half to even to 3 places, and are null when the divisor is 0.
     """
-    return _moving_means(_with_recent(daily, (partition or []) + [series], lookback))
-
-
-def _with_recent(daily: DataFrame, keys: list[str], lookback: int = LOOKBACK) -> DataFrame:
-    """Each row with the ``day_no`` and turnover of its series' rows in the lookback."""
-    w = Window.partitionBy(*keys).orderBy("day_no").rangeBetween(-(lookback - 1), 0)
-    return daily.withColumn("_recent", F.collect_list(F.struct("day_no", "turnover")).over(w))
+    w = Window.partitionBy(*(partition or []), series).orderBy("day_no").rangeBetween(-(lookback - 1), 0)
+    return _moving_means(daily.withColumn("_recent", F.collect_list(F.struct("day_no", "turnover")).over(w)))
 
 
 def _moving_means(rows: DataFrame) -> DataFrame:
+    """Means and ratios from ``_recent``, each row's ``day_no`` and turnover within the lookback."""
     out = rows.withColumn("_recent", F.sort_array("_recent", asc=False))
     for n in WINDOWS:
         out = out.withColumn(f"ma_{n}", _mean_of_newest(F.col("_recent"), n))
@@ -159,11 +155,21 @@ def momentum_runs(numbered: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def reported_momentum(seen: DataFrame) -> DataFrame:
-    """Each run's momentum output, from the file sums that it sees (``as_of`` names the run)."""
-    daily = earliest_snapshot(seen, extra_keys=["as_of"])
+    """Each run's momentum output, from the file sums that it sees (``as_of`` names the run).
+
+    All rows of a run meet once, and only its newest date gets a window of
+    recent rows.
+    """
+    tasks = seen.sparkSession.sparkContext.defaultParallelism
+    daily = earliest_snapshot(seen.repartition(tasks, "as_of"), extra_keys=["as_of"])
     newest = F.max("trade_date").over(Window.partitionBy("as_of"))
-    rows = _with_recent(daily.withColumn("_newest", newest), ["as_of", "sector"])
-    return _moving_means(rows.where(F.col("trade_date") == F.col("_newest"))).select("as_of", *MOMENTUM_COLUMNS)
+    reported = F.when(F.col("trade_date") == F.col("_newest"), F.struct("trade_date", "day_no", "turnover"))
+    series = daily.withColumn("_newest", newest).groupBy("as_of", "sector").agg(
+        F.max(reported).alias("_day"), F.collect_list(F.struct("day_no", "turnover")).alias("_rows")
+    )
+    recent = F.filter("_rows", lambda r: r["day_no"].between(F.col("_day.day_no") - (LOOKBACK - 1), F.col("_day.day_no")))
+    rows = series.where(F.col("_day").isNotNull()).select("as_of", "sector", "_day.trade_date", "_day.turnover", recent.alias("_recent"))
+    return _moving_means(rows).select("as_of", *MOMENTUM_COLUMNS)
 
 
 def seen_in_order(files: DataFrame) -> DataFrame:

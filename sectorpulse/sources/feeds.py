@@ -9,7 +9,7 @@ Catalyst prunes every column a downstream query does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cells import (
@@ -28,6 +28,17 @@ def complete_files(df: DataFrame) -> DataFrame:
     return df.where(~is_partial("file_name"))
 
 
+def quote_numbers() -> list[Column]:
+    """The number cells of a stock line, typed as :func:`scan_quotes` says."""
+    return [
+        market_cap_value("market_cap").alias("market_cap"),
+        number_or_zero("price_change").alias("price_change"),
+        number_or_null("change_pct").alias("change_pct"),
+        number_or_zero("turnover", strip_commas=True).alias("turnover"),
+        number_or_zero("turnover").alias("turnover_plain"),
+    ]
+
+
 def scan_quotes(quote_rows: DataFrame, sectors: DataFrame, keep_landing: bool = False, keep_name: bool = False) -> DataFrame:
     """Stock snapshot lines as typed rows, one per line, repeats included.
 
@@ -47,11 +58,7 @@ def scan_quotes(quote_rows: DataFrame, sectors: DataFrame, keep_landing: bool =
         parse_date("quote_date").alias("quote_date"),
         F.col("code"),
         F.col("sector"),
-        market_cap_value("market_cap").alias("market_cap"),
-        number_or_zero("price_change").alias("price_change"),
-        number_or_null("change_pct").alias("change_pct"),
-        number_or_zero("turnover", strip_commas=True).alias("turnover"),
-        number_or_zero("turnover").alias("turnover_plain"),
+        *quote_numbers(),
     ]
     if keep_landing:
         cols.append(F.col("landed_at"))

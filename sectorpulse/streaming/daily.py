@@ -33,13 +33,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..functions.cells import cap_band, is_partial, name_date
+from ..functions.cells import cap_band, is_partial, name_date, parse_date
 from ..operators import history as H
 from ..operators import momentum as M
 from ..operators import summary as S
 from ..operators.calendar import day_kind
-from ..sources.feeds import scan_index, scan_quotes
+from ..operators.dims import resolve_sector
+from ..sources.feeds import complete_files, quote_numbers, scan_index
 from ..sources.store import has_data, overwrite_dates, write_epoch
 from ..sources.tables import INDEX_ROWS_SCHEMA, QUOTE_ROWS_SCHEMA
 
@@ -56,12 +58,18 @@ def at_once(*jobs: Callable[[], None]) -> None:
         job.result()
 
 
-def line_sums(quotes: DataFrame) -> DataFrame:
-    """Typed lines summed per file, in-file date, sector and cap band, for both the summaries and momentum."""
-    sums = quotes.withColumn("cap_band", cap_band("market_cap")).groupBy("file_name", "quote_date", "sector", "cap_band").agg(
+def line_sums(quote_rows: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Lines summed per file, in-file date, sector and cap band, for both the summaries and momentum.
+
+    Dates and sectors are resolved after the sums, once for each way they are
+    written in a file instead of once a line; each way keeps a row of its own.
+    """
+    lines = complete_files(quote_rows).select("file_name", "landed_at", "quote_date", "sector", *quote_numbers())
+    sums = lines.withColumn("cap_band", cap_band("market_cap")).groupBy("file_name", "quote_date", "sector", "cap_band").agg(
         F.min("landed_at").alias("landed_at"), F.sum("turnover").alias("turnover"), *S.band_sums()
     )
-    return sums.withColumn("trade_date", name_date("file_name"))
+    dated = sums.withColumns({"quote_date": parse_date("quote_date"), "trade_date": name_date("file_name")})
+    return resolve_sector(dated, sectors)
 
 
 class DailyRun:
@@ -75,6 +83,7 @@ class DailyRun:
         self.holidays = holidays
         self.manifest = manifest
         self.max_rows = max_rows
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
@@ -88,13 +97,22 @@ class DailyRun:
         """Rows of an append-only state table written by committed micro-batches."""
         if not self._exists(name) or not self._exists("commits"):
             return None
-        epochs = self.spark.read.parquet(self.path("commits")).select("epoch").distinct()
-        return self.spark.read.parquet(self.path(name)).join(epochs, "epoch", "left_semi")
+        return self._of_epochs(name, self.committed_epochs())
 
     def committed_epochs(self) -> set[int]:
         if not self._exists("commits"):
             return set()
-        return {r[0] for r in self.spark.read.parquet(self.path("commits")).select("epoch").collect()}
+        return {r[0] for r in self._state("commits").select("epoch").collect()}
+
+    def _state(self, name: str) -> DataFrame:
+        """A state table with all its micro-batches; its files are asked for their columns only once."""
+        if name not in self._schemas:
+            self._schemas[name] = self.spark.read.parquet(self.path(name)).schema
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
+
+    def _of_epochs(self, name: str, epochs: set[int]) -> DataFrame:
+        """The rows of some micro-batches, each of which has a folder of its own."""
+        return self._state(name).where(F.col("epoch").isin(sorted(epochs)))
 
     def sector_log(self) -> DataFrame | None:
         rows = self.committed("sector_log")
@@ -153,7 +171,7 @@ class DailyRun:
     def process_batch(self, lines: DataFrame, epoch: int) -> None:
         if epoch in self.committed_epochs():
             return
-        sums = write_epoch(line_sums(scan_quotes(lines, self.sectors, keep_landing=True)), self.path("line_sums"), epoch)
+        sums = write_epoch(line_sums(lines, self.sectors), self.path("line_sums"), epoch)
         todo = write_epoch(self.new_files(sums), self.path("processed"), epoch)
         files = todo.count()
         if files:
@@ -203,18 +221,14 @@ class DailyRun:
         write_epoch(turnover, self.path("file_turnover"), epoch)
 
     def turnover_state(self, include_epoch: int | None = None) -> DataFrame:
-        rows = self.spark.read.parquet(self.path("file_turnover"))
-        epochs = self.spark.read.parquet(self.path("commits")).select("epoch") if self._exists("commits") else None
-        if include_epoch is not None:
-            extra = self.spark.range(include_epoch, include_epoch + 1, numPartitions=1).toDF("epoch")
-            epochs = extra if epochs is None else epochs.unionByName(extra)
-        return rows.join(epochs.distinct(), "epoch", "left_semi")
+        return self._of_epochs("file_turnover", self.committed_epochs() | ({include_epoch} - {None}))
 
     def _update_momentum(self, state: DataFrame, epoch: int) -> None:
         """Recompute momentum from the stored state and overwrite every date whose values changed.
 
         A late file can take over a date from a later stale copy, which changes
-        the windows after either.
+        the windows after either.  Values are compared with those of the last
+        committed run, which are in one place, unlike the table by date.
         """
         snaps = state.select("file_name", F.col("trade_date").alias("name_date"), "has_turnover").distinct()
         snaps = snaps.withColumn("day_no", F.dense_rank().over(Window.orderBy("name_date")).cast("long"))
@@ -222,11 +236,13 @@ class DailyRun:
             snaps.select("file_name", "day_no"), "file_name"
         )
         current = M.rolling_turnover(M.earliest_snapshot(numbered)).select(*M.MOMENTUM_COLUMNS)
+        before = self.committed("momentum_runs")
+        last = None if before is None else before.agg(F.max("epoch")).first()[0]
         momentum = write_epoch(current, self.path("momentum_runs"), epoch)
         changed = momentum
-        if self._exists("momentum"):
-            dates = momentum.exceptAll(self.momentum().select(*M.MOMENTUM_COLUMNS)).select("trade_date").distinct()
-            changed = momentum.join(dates, "trade_date", "left_semi")
+        if last is not None:
+            known = self._of_epochs("momentum_runs", {last}).select(*M.MOMENTUM_COLUMNS)
+            changed = momentum.join(momentum.exceptAll(known).select("trade_date").distinct(), "trade_date", "left_semi")
         overwrite_dates(changed, self.path("momentum"))
 
     def _reported_momentum(self, state: DataFrame, todo: DataFrame) -> DataFrame:
