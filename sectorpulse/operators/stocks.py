@@ -6,6 +6,8 @@ of one stock or the stocks of one day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,14 @@ from .momentum import MOMENTUM_COLUMNS, rolling_turnover
 HISTORY_COLUMNS = [
     "trade_date", "code", "name", "sector", "price", "price_change", "change_pct", "turnover", "market_cap", "file_name",
 ]
+#: What the stocks' momentum and the search for their sectors need of the history.
+MOMENTUM_INPUT = ["trade_date", "code", "sector", "turnover", "file_name"]
+FIT_INPUT = ["trade_date", "code", "sector", "change_pct"]
 NUMBERS = ("price", "price_change", "change_pct", "turnover", "market_cap")
 
+#: Lines that a task sorts at once, about 200 MB of them.
+LINES_A_TASK = 1_000_000
+
 #: Fewest common dates from which a correlation is computed.
 MIN_COMMON_DATES = 20
 
@@ -34,7 +42,9 @@ def undated_lines(quote_rows: DataFrame) -> DataFrame:
     return dated_lines(quote_rows).where(F.col("trade_date").isNull()).drop("trade_date")
 
 
-def stock_history(quote_rows: DataFrame, sectors: DataFrame, together: str = "code") -> DataFrame:
+def stock_history(
+    quote_rows: DataFrame, sectors: DataFrame, together: str = "code", columns: Sequence[str] = HISTORY_COLUMNS
+) -> DataFrame:
     """One row per in-file date and code, from the file with the earliest name date that holds it.
 
     A stale copy under a later name thus changes nothing, and repeated lines
@@ -44,13 +54,19 @@ def stock_history(quote_rows: DataFrame, sectors: DataFrame, together: str = "co
 
     The lines cross the network once, to meet by ``together``: ``code`` for
     what follows a stock through its days, ``trade_date`` for what is kept by day.
+    Cells that ``columns`` doesn't name stay behind; lines of one code in one
+    file are copies, so the others are the same without them.  Tasks are
+    numbered by lines, which shrink so much on the way that their bytes would
+    put more into a task than its memory holds.
     """
     lines = resolve_sector(dated_lines(quote_rows).where(F.col("trade_date").isNotNull()), sectors)
-    cells = [number_or_null(c, strip_commas=True).alias(c) for c in NUMBERS]
-    met = lines.select("trade_date", "code", "file_name", "name", "sector", *cells).repartition(together)
+    tasks = max(quote_rows.sparkSession.sparkContext.defaultParallelism, quote_rows.count() // LINES_A_TASK + 1)
+    kept = [c for c in ("name", "sector", *NUMBERS) if c in columns]
+    cells = [number_or_null(c, strip_commas=True).alias(c) if c in NUMBERS else c for c in kept]
+    met = lines.select("trade_date", "code", "file_name", *cells).repartition(tasks, together)
     named = F.coalesce(name_date("file_name"), F.lit("9999-12-31").cast("date")).alias("name_date")
-    first = F.min(F.struct(named, "file_name", "name", "sector", *NUMBERS)).alias("first")
-    return met.groupBy("trade_date", "code").agg(first).select("trade_date", "code", "first.*").select(*HISTORY_COLUMNS)
+    first = F.min(F.struct(named, "file_name", *kept)).alias("first")
+    return met.groupBy("trade_date", "code").agg(first).select("trade_date", "code", "first.*").select(*columns)
 
 
 def stock_momentum(history: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ As in :mod:`sectorpulse.plans.core`, every job takes ``(spark, root)``.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,12 @@ from ..sources.tables import Landing, kept_folder
 from .core import index_of, landing, quotes_of, turnover_momentum_of
 
 
-def stock_history_of(land: Landing, together: str = "code") -> DataFrame:
-    return K.stock_history(land.quote_rows, land.sector_master, together)
+def stock_history_of(land: Landing, together: str = "code", columns: Sequence[str] = K.HISTORY_COLUMNS) -> DataFrame:
+    return K.stock_history(land.quote_rows, land.sector_master, together, columns)
 
 
 def stock_momentum_of(land: Landing) -> DataFrame:
-    return K.stock_momentum(stock_history_of(land), stock_snapshots(land.landed_files))
+    return K.stock_momentum(stock_history_of(land, columns=K.MOMENTUM_INPUT), stock_snapshots(land.landed_files))
 
 
 def published_returns(land: Landing) -> DataFrame:

@@ -27,6 +27,19 @@ def test_matches_sql(spark, folder, name, sql):
     assert_same_rows(getattr(stocks, name)(spark, root), root, sql)
 
 
+@pytest.mark.parametrize("name", ["stock_momentum"])
+def test_only_needed_cells_are_read_and_sent(spark, name):
+    plan = getattr(stocks, name)(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "change_pct" in plan or "turnover" in plan
+    assert "market_cap" not in plan
+
+
+def test_tasks_grow_with_the_lines(spark, sectors, monkeypatch):
+    monkeypatch.setattr(K, "LINES_A_TASK", 2)
+    rows = spark.createDataFrame([_line("20250106", str(c), "20250106") for c in range(100)], QUOTE_ROWS_SCHEMA)
+    assert K.stock_history(rows, sectors).rdd.getNumPartitions() == 51
+
+
 def _line(day, code, quote_date, sector="銀行", price="10", part=""):
     return (f"eq-prices_{day}.csv{part}", datetime(2025, 1, 9), code, "x", quote_date, sector, price, "-", None, "1,200", "5")
 
