@@ -55,7 +55,7 @@ def stock_momentum(spark: SparkSession, root: str) -> DataFrame:
 def stock_sector_fit(spark: SparkSession, root: str) -> DataFrame:
     """The sector whose index each stock follows most closely, beside the one that the feed names."""
     land = landing(spark, root)
-    return K.stock_sector_fit(stock_history_of(land), published_returns(land), land.sector_master)
+    return K.stock_sector_fit(stock_history_of(land, columns=K.FIT_INPUT), published_returns(land), land.sector_master)
 
 
 def momentum_signal_backtest(spark: SparkSession, root: str) -> DataFrame:

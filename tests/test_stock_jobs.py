@@ -27,7 +27,7 @@ def test_matches_sql(spark, folder, name, sql):
     assert_same_rows(getattr(stocks, name)(spark, root), root, sql)
 
 
-@pytest.mark.parametrize("name", ["stock_momentum", "inflow_spells"])
+@pytest.mark.parametrize("name", ["stock_momentum", "stock_sector_fit", "inflow_spells"])
 def test_only_needed_cells_are_read_and_sent(spark, name):
     plan = getattr(stocks, name)(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "change_pct" in plan or "turnover" in plan
